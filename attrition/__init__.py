@@ -11,7 +11,7 @@ a Structured Streaming job.
 Everything is expressed with DataFrame operations so that Catalyst plans it
 and the work is spread over the cluster; see the subpackages:
 
-* :mod:`attrition.functions` -- column expressions (collated text tests,
+* :mod:`attrition.functions` -- column expressions (case- and accent-blind text tests,
   strict date parsing, calendar labels);
 * :mod:`attrition.sources` -- declared schemas, checked reads, table sinks;
 * :mod:`attrition.operators` -- numbering and deduplication, clean-up steps,

@@ -1,4 +1,4 @@
-"""Column expressions: collated text tests, strict date parsing, calendar labels."""
+"""Column expressions: case- and accent-blind text tests, strict date parsing, calendar labels."""
 
 from attrition.functions.dates import (
     MONTH_NAMES,

@@ -1,8 +1,8 @@
 """Grouped totals and global summaries.
 
 Text group keys compare ignoring case and accents, and each group is labelled
-with its smallest spelling in binary order.  Grouping on a collated key plans
-a sort-based aggregate, so totals are computed in two phases:
+with its smallest spelling in binary order.  A string minimum cannot live in
+a hash-aggregate buffer, so totals are computed in two phases:
 
 1. a hash aggregate on the plain (binary) key values, with map-side partial
    aggregation, which reduces the rows to one per distinct spelling;

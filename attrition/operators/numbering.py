@@ -14,6 +14,7 @@ The work never sends a whole group to one task:
    groups are small after step 1 (the full-row key, where a group is only the
    case and accent spellings of one row), a window over the group does it.
    Otherwise the distinct rows are range-partitioned in (group, order) order,
+   stored once in the workspace so that each row keeps its partition,
    numbered inside each partition, and a group that spans partitions takes an
    offset from a boundary table with at most two rows per partition.  That
    table is the only thing broadcast, and its size is bounded by the
@@ -31,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.text import compare_key
-from attrition.session import shuffle_partitions
+from attrition.session import materialize, shuffle_partitions
 
 COPIES = "_copies"
 START = "_start"
@@ -77,9 +78,14 @@ def _starts_split(counted: DataFrame, columns: list[str], group_cols: list[str])
     keyed = counted.select("*", *[k.alias(n) for k, n in zip(keys, gk)])
 
     # Range partitioning on (group, order) spreads a hot group over many partitions.
-    ranged = keyed.repartitionByRange(
-        *[F.col(n).asc_nulls_first() for n in gk], *binary_order(columns)
-    ).withColumn("_part", F.spark_partition_id())
+    # Range bounds come from a sample, so the partition of a row is fixed by
+    # storing it once; the offsets and the rows below then read the same table.
+    ranged = materialize(
+        keyed.repartitionByRange(
+            *[F.col(n).asc_nulls_first() for n in gk], *binary_order(columns)
+        ).withColumn("_part", F.spark_partition_id()),
+        "numbering",
+    )
 
     local = Window.partitionBy("_part", *gk).orderBy(*binary_order(columns))
     ranged = ranged.withColumn(

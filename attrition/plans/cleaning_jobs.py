@@ -152,8 +152,9 @@ def rededupe_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(clean_table(_raw(spark, data_dir)))
 
 
+_PARTITION_CLEAN = _PARTITION_ALL.replace('lower(strip_accents("date"))', '"date"')
 REDEDUPE_CLEAN_SQL = with_clean_sql(
-    f"SELECT {_ALL} FROM (SELECT *, row_number() OVER (PARTITION BY {_PARTITION_ALL} ORDER BY {_ORDER_ALL}) "
+    f"SELECT {_ALL} FROM (SELECT *, row_number() OVER (PARTITION BY {_PARTITION_CLEAN} ORDER BY {_ORDER_ALL}) "
     "AS rn FROM clean) WHERE rn = 1"
 )
 

@@ -2,10 +2,10 @@
 
 Jobs that create tables (staging copies, numbered tables, stream outputs and
 their progress logs) write them under one shared folder that the session
-names.  On a cluster that folder is ``spark.checkpoint.dir``, which must point
-at shared storage visible to every executor.  When it is unset, the session's
-warehouse folder is used instead.  A job never writes over its input: every
-table it creates goes to a fresh, uniquely named folder.
+names: ``spark.checkpoint.dir``, which must point at shared storage visible to
+every executor (and survives the loss of any one of them).  A job never
+writes over its input: every table it creates goes to a fresh, uniquely named
+folder.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ def workspace(spark: SparkSession) -> str:
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir")
+        raise RuntimeError(
+            "spark.checkpoint.dir is not set: point it at a shared folder where jobs may write tables"
+        )
     return folder.rstrip("/")
 
 
