@@ -70,6 +70,19 @@ def clean_until(raw: DataFrame, last_step: int) -> DataFrame:
     return df
 
 
+# Steps that apply to rows whose date is already a calendar day and whose
+# duplicates were removed upstream (a feed keyed by event): 2-4 and 6-9.
+TYPED_STAGES = ("trimmed", "industry_canon", "country_canon", "blanks_nulled", "filled", "pruned", "patched")
+
+
+def clean_typed(rows: DataFrame) -> DataFrame:
+    """Standardize, fill and prune rows that already carry a typed date; extra columns ride along."""
+    df = rows
+    for stage_name in TYPED_STAGES:
+        df = _STEPS[stage_name](df)
+    return df
+
+
 def clean_table(raw: DataFrame) -> DataFrame:
     """All nine cleaning steps; fails on date text that is not month/day/year."""
     return clean_until(raw, len(STAGES) - 1)
