@@ -26,8 +26,10 @@ from attrition.functions.dates import (
 from attrition.functions.numbers import number_equals
 from attrition.functions.text import ci, equals_ci
 from attrition.operators.aggregates import TOTAL, largest_first, max_number_and_text, total_by, value_range
+from attrition.operators.approx import approx_distinct_by, approx_quantiles_by, top_totals
 from attrition.operators.ranking import dense_rank_within, running_total, top_dense_within
 from attrition.plans.clean import clean_table, with_clean_sql
+from attrition.session import materialize
 from attrition.sources.tables import read_layoffs
 
 M = "total_laid_off"
@@ -484,3 +486,96 @@ MONTH_NAME_CHECK_SQL = with_clean_sql(
     "SELECT \"date\", monthname(\"date\") AS case_name, monthname(\"date\") AS elt_name FROM clean "
     "WHERE \"date\" IS NOT NULL AND false"
 )
+
+
+# --- approximate summaries --------------------------------------------------
+
+
+def approx_distinct_companies_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per country: exact rows and a sketch estimate of distinct companies (within a few percent)."""
+    clean = clean_layoffs_frame(spark, data_dir)
+    return approx_distinct_by(clean, "country", "company", "approx_companies")
+
+
+# Exact counts the estimate is held against.
+DISTINCT_COMPANIES_BY_COUNTRY_EXACT_SQL = with_clean_sql(
+    "SELECT min(country) AS country, count(*) AS \"rows\", "
+    "count(DISTINCT lower(strip_accents(company))) AS companies FROM clean "
+    "GROUP BY lower(strip_accents(country))"
+)
+
+
+def approx_layoff_quantiles_by_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per industry: events with a headcount, and approximate median and 90th-percentile headcount."""
+    clean = clean_layoffs_frame(spark, data_dir)
+    return approx_quantiles_by(clean, "industry", M, {"p50": 0.5, "p90": 0.9}, "events")
+
+
+# Per industry group, every non-NULL headcount (to check returned ranks against).
+LAYOFF_VALUES_BY_INDUSTRY_SQL = with_clean_sql(
+    "SELECT lower(strip_accents(industry)) AS k, min(industry) OVER (PARTITION BY lower(strip_accents(industry))) "
+    "AS industry, total_laid_off FROM clean"
+)
+
+
+def approx_top_companies(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` companies with the largest layoff totals, from one aggregation and a bounded top-k."""
+    return top_totals(clean_layoffs_frame(spark, data_dir), "company", M, k, "approx_total")
+
+
+COMPANY_TOTALS_SQL = with_clean_sql(
+    "SELECT min(company) AS company, CAST(sum(total_laid_off) AS BIGINT) AS total FROM clean "
+    "WHERE company IS NOT NULL GROUP BY lower(strip_accents(company))"
+)
+
+
+# --- the whole exploratory script -------------------------------------------
+
+
+def exploratory_script(clean: DataFrame) -> dict[str, DataFrame]:
+    """Every query of the exploratory script, in script order, over one clean table."""
+    num = month_number("date")
+    return {
+        "max_measures": largest_measures(clean),
+        "brazil_germany_filter": spot_check_groups(clean),
+        "full_layoffs_by_funds": by_funds(all_staff_events(clean)),
+        "total_by_company": _text_total(clean, "company"),
+        "date_range": value_range(clean, "date", "min_date", "max_date"),
+        "total_by_industry": _text_total(clean, "industry"),
+        "total_by_country": _text_total(clean, "country"),
+        "total_by_date": largest_first(total_by(clean, [("date", "date")]), TOTAL, "date"),
+        "total_by_year": largest_first(total_by(clean, [("year", F.year("date"))]), TOTAL, "year"),
+        "total_by_month": largest_first(total_by(clean, [("month", F.month("date"))]), TOTAL, "month"),
+        "sort_by_funds": by_funds(clean),
+        "month_substring": clean.select(num.alias("month")),
+        "month_name_case": clean.select(num.alias("month_number"), month_name_by_case(num).alias("month_name")),
+        "month_name_elt": clean.select(num.alias("month_number"), month_name_by_position(num).alias("month_name")),
+        "total_by_month_name": month_of_year_totals(clean),
+        "total_by_year_month": calendar_month_totals(clean),
+        "total_by_month_label": labelled_month_totals(clean),
+        "monthly_running_total": monthly_totals_running(clean),
+        "total_by_company_year": company_year_totals(clean).orderBy(ci("company").asc_nulls_first(), "company"),
+        "total_by_company_year_desc": largest_first(
+            company_year_totals(clean, total="total"), "total", ci("company").asc_nulls_first(), "company"
+        ),
+        "company_rank_by_year": company_ranks(clean),
+        "top5_companies_per_year": top_companies(clean, 5),
+    }
+
+
+def exploratory_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean the layoffs table once, store it, and run the whole exploratory script over the stored table.
+
+    Output: one row per result row of every report, as (report, row), the row
+    being its columns as JSON.  Storing the clean table first means the
+    deduplication and the peer fill run once, not once per report.
+    """
+    clean = materialize(clean_layoffs_frame(spark, data_dir), "layoffs_clean")
+    parts = [
+        df.select(F.lit(name).alias("report"), F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns])).alias("row"))
+        for name, df in exploratory_script(clean).items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
