@@ -55,8 +55,17 @@ def col(c: Column | str) -> Column:
 
 
 def ci(c: Column | str) -> Column:
-    """Fold key of a string column: equal keys mean equal ignoring case and accents."""
-    return F.lower(F.translate(col(c), ACCENTED, UNACCENTED))
+    """Fold key of a string column: equal keys mean equal ignoring case and accents.
+
+    Text of ASCII characters only (as many bytes as characters) has no
+    accents, so the character-by-character translation runs only on the
+    rest; most names skip it.
+    """
+    text = col(c)
+    unaccented = F.when(F.octet_length(text) == F.length(text), text).otherwise(
+        F.translate(text, ACCENTED, UNACCENTED)
+    )
+    return F.lower(unaccented)
 
 
 def is_string(df: DataFrame, name: str) -> bool:

@@ -1,11 +1,13 @@
 """Rankings, top-N per group and running totals.
 
-Dense ranks count distinct values, so they are computed on the distinct
-(partition, value) pairs rather than on the rows: a value's dense rank is its
-row number among those pairs.  That numbering uses the skew-safe numbering of
-:mod:`attrition.operators.numbering`, and the ranks are joined back on
-(partition, value).  No year, however many companies it holds, is sorted in a
-single task.
+A dense rank depends only on the distinct values within a partition, so it is
+computed on distinct (partition, value) pairs: a hash aggregate with
+map-side combine, then a window per partition over those pairs, joined back
+on (partition, value).  A partition's window holds its distinct values, not
+its rows: for totals of head counts that is bounded by the range of the
+totals, however many companies share a year.  The rank table is joined back
+with adaptive execution choosing a broadcast when its measured size is under
+the threshold, and a sort-merge join (with skewed partitions split) otherwise.
 
 Top-N per group keeps the built-in window: Spark plans a partial
 ``WindowGroupLimit`` before the shuffle, so each map task sends at most the
@@ -19,7 +21,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrition.operators.numbering import number_rows
 
 
 def dense_rank_within(df: DataFrame, partition: list[str], value: str, name: str = "ranking") -> DataFrame:
@@ -28,16 +29,10 @@ def dense_rank_within(df: DataFrame, partition: list[str], value: str, name: str
     Equal values share a rank and the next distinct value takes the next
     integer.  NULL values rank after all others, sharing one rank.
     """
-    distinct_values = df.select(
-        *partition,
-        F.col(value).isNull().cast("int").alias("_is_null"),
-        (-F.col(value)).alias("_neg"),
-        F.col(value).alias("_value"),
-    ).distinct()
-    # Ascending (is NULL, -value) puts the largest value first and NULLs last.
-    ordered = distinct_values.select(*partition, "_is_null", "_neg", "_value")
-    ranks = number_rows(ordered, partition, name).select(
-        *[F.col(p).alias(f"_r_{p}") for p in partition], "_value", name
+    values = df.select(*partition, F.col(value).alias("_value")).distinct()
+    spec = Window.partitionBy(*partition).orderBy(F.col("_value").desc_nulls_last())
+    ranks = values.select(
+        *[F.col(p).alias(f"_r_{p}") for p in partition], "_value", F.dense_rank().over(spec).alias(name)
     )
     conds = [df[p].eqNullSafe(ranks[f"_r_{p}"]) for p in partition] + [df[value].eqNullSafe(ranks["_value"])]
     joined = df.join(ranks, reduce(lambda a, b: a & b, conds), "inner")
