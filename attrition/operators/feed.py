@@ -133,7 +133,7 @@ def late_arrivals(valid: DataFrame, late_days: int = 30) -> DataFrame:
     )
 
 
-def arrival_lag_quantiles(valid: DataFrame, accuracy: int = 10000) -> DataFrame:
+def arrival_lag_quantiles(valid: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Per channel: deliveries and approximate median and 90th percentile of arrival lag in hours.
 
     ``percentile_approx`` keeps a bounded summary per group and merges the
