@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from attrition.functions.lookup import map_values, pick_by_index
 from attrition.functions.text import col
 
 # Layout of event date text, as month/day/four-digit year.
@@ -72,17 +73,12 @@ def year_text(c: Column | str) -> Column:
 
 def month_name_by_case(number_text: Column) -> Column:
     """Month name for '01'..'12', the placeholder for anything else (NULL included)."""
-    expr = None
-    for i, name in enumerate(MONTH_NAMES, start=1):
-        cond = number_text == F.lit(f"{i:02d}")
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit(MISSING_MONTH))
+    return map_values(number_text, {f"{i:02d}": name for i, name in enumerate(MONTH_NAMES, start=1)}, MISSING_MONTH)
 
 
 def month_name_by_position(number_text: Column) -> Column:
     """Month name at the 1-based position given by the text; NULL when out of range or NULL."""
-    names = F.array(*[F.lit(n) for n in MONTH_NAMES])
-    return F.get(names, number_text.try_cast("int") - F.lit(1))
+    return pick_by_index(number_text, MONTH_NAMES)
 
 
 def month_label(c: Column | str) -> Column:

@@ -15,9 +15,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.dates import parse_mdy
-from attrition.functions.text import ci, is_missing, starts_with_ci, trim_spaces
+from attrition.functions.text import ci, trim_spaces
 from attrition.operators import cleaning as C
 from attrition.operators.aggregates import count_distinct_ci
+from attrition.operators.filters import filter_all_null, filter_missing, filter_prefix
 from attrition.operators.numbering import deduplicate, number_rows, surplus_copies
 from attrition.operators.rules import apply_rules
 from attrition.plans.clean import (
@@ -248,8 +249,7 @@ RETYPE_DATE_SQL = stage_sql(5)
 
 def rows_missing_both_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events with neither a headcount nor a percentage (the rows pruning deletes)."""
-    rows = clean_until(_raw(spark, data_dir), 5)
-    return rows.filter(F.col("total_laid_off").isNull() & F.col("percentage_laid_off").isNull())
+    return filter_all_null(clean_until(_raw(spark, data_dir), 5), ["total_laid_off", "percentage_laid_off"])
 
 
 ROWS_MISSING_BOTH_MEASURES_SQL = with_clean_sql(
@@ -259,7 +259,7 @@ ROWS_MISSING_BOTH_MEASURES_SQL = with_clean_sql(
 
 def rows_missing_industry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events whose industry is NULL or exactly '' (a lone space is not blank)."""
-    return clean_until(_raw(spark, data_dir), 5).filter(is_missing("industry"))
+    return filter_missing(clean_until(_raw(spark, data_dir), 5), "industry")
 
 
 ROWS_MISSING_INDUSTRY_SQL = with_clean_sql("SELECT * FROM clean WHERE industry IS NULL OR industry = ''", step=5)
@@ -340,7 +340,7 @@ DROP_ROWS_WITHOUT_MEASURES_SQL = stage_sql(8)
 
 def filter_company_prefix(spark: SparkSession, data_dir: str, prefix: str = "oy") -> DataFrame:
     """Raw rows whose company starts with ``prefix``, ignoring case and accents but not spaces."""
-    return _raw(spark, data_dir).filter(starts_with_ci("company", prefix))
+    return filter_prefix(_raw(spark, data_dir), "company", prefix)
 
 
 FILTER_COMPANY_PREFIX_SQL = "SELECT * FROM layoffs WHERE lower(strip_accents(company)) LIKE 'oy%'"
@@ -348,7 +348,7 @@ FILTER_COMPANY_PREFIX_SQL = "SELECT * FROM layoffs WHERE lower(strip_accents(com
 
 def bally_rows_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned rows of companies starting with 'bally', before their industry is patched."""
-    return clean_until(_raw(spark, data_dir), 8).filter(starts_with_ci("company", BALLY_PREFIX))
+    return filter_prefix(clean_until(_raw(spark, data_dir), 8), "company", BALLY_PREFIX)
 
 
 BALLY_ROWS_CLEAN_SQL = with_clean_sql(

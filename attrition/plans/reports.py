@@ -23,9 +23,9 @@ from attrition.functions.dates import (
     year_month,
     year_text,
 )
-from attrition.functions.numbers import number_equals
-from attrition.functions.text import ci, equals_ci
+from attrition.functions.text import ci
 from attrition.operators.aggregates import TOTAL, largest_first, max_number_and_text, total_by, value_range
+from attrition.operators.filters import filter_any_of, filter_numeric
 from attrition.operators.approx import approx_distinct_by, approx_quantiles_by, top_totals
 from attrition.operators.ranking import dense_rank_within, running_total, top_dense_within
 from attrition.plans.clean import clean_table, with_clean_sql
@@ -78,7 +78,7 @@ DATE_RANGE_SQL = with_clean_sql('SELECT min("date") AS min_date, max("date") AS
 
 def all_staff_events(clean: DataFrame) -> DataFrame:
     """Events whose percentage text reads as the number 1."""
-    return clean.filter(number_equals(PCT, 1))
+    return filter_numeric(clean, PCT, 1)
 
 
 def full_layoff_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,9 +120,7 @@ def spot_check_groups(clean: DataFrame) -> DataFrame:
     The percentage test belongs to the Brazil branch only, so German events
     of 100 people match whatever their percentage.
     """
-    brazil = number_equals(PCT, 1) & equals_ci("country", "Brazil") & (F.col(M) == 4)
-    germany = equals_ci("country", "Germany") & (F.col(M) == 100)
-    return clean.filter(brazil | germany)
+    return filter_any_of(clean, [{PCT: 1, "country": "Brazil", M: 4}, {"country": "Germany", M: 100}])
 
 
 def brazil_germany_filter(spark: SparkSession, data_dir: str) -> DataFrame:
