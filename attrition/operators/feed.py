@@ -26,12 +26,16 @@ SECONDS_PER_DAY = 86400
 MICROS_PER_HOUR = 3_600_000_000
 
 
-def distinct_deliveries(feed: DataFrame) -> DataFrame:
+def distinct_deliveries(feed: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Each delivery once.  Repeats of a ``feed_id`` are identical, so whole rows are compared.
 
-    Grouping on every column is a hash aggregate with map-side combine: a
-    delivery repeated many times leaves each map task as one row.
+    With ``columns``, only ``feed_id`` and those columns are kept before the
+    comparison, so the scan reads just them.  Grouping is a hash aggregate
+    with map-side combine: a delivery repeated many times leaves each map
+    task as one row.
     """
+    if columns is not None:
+        feed = feed.select("feed_id", *[c for c in columns if c != "feed_id"])
     return feed.distinct()
 
 

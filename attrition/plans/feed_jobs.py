@@ -45,8 +45,9 @@ _LATEST_VALID_SQL = (
 )
 
 
-def deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fd.distinct_deliveries(read_feed(spark, data_dir))
+def deliveries(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """Each delivery of the feed once, optionally with only ``columns`` (and ``feed_id``)."""
+    return fd.distinct_deliveries(read_feed(spark, data_dir), columns)
 
 
 # --- validation -------------------------------------------------------------
@@ -67,7 +68,7 @@ VALIDATE_FEED_SQL = _VALID_SQL
 
 def quarantine_feed_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries whose date text is not a date, written to a new quarantine table and read back."""
-    bad = fd.quarantined_deliveries(deliveries(spark, data_dir))
+    bad = fd.quarantined_deliveries(deliveries(spark, data_dir, ["event_ref", "received_at", "date"]))
     return write_table(bad, fresh_location(spark, "feed_quarantine"))
 
 
@@ -260,7 +261,7 @@ STREAM_COMPANY_TOTALS_SQL = (
 
 def late_arrivals_by_month(spark: SparkSession, data_dir: str, late_days: int = 30) -> DataFrame:
     """Per event month: deliveries, late deliveries (over ``late_days`` days after the event day) and the share."""
-    return fd.late_arrivals(fd.valid_deliveries(deliveries(spark, data_dir)), late_days)
+    return fd.late_arrivals(fd.valid_deliveries(deliveries(spark, data_dir, ["received_at", "date"])), late_days)
 
 
 LATE_ARRIVALS_BY_MONTH_SQL = (
@@ -275,7 +276,7 @@ LATE_ARRIVALS_BY_MONTH_SQL = (
 
 def feed_revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event: how often it was delivered, first and last arrival and headcount, and whether it changed."""
-    return fd.revision_history(deliveries(spark, data_dir))
+    return fd.revision_history(deliveries(spark, data_dir, ["event_ref", "received_at", *EVENT_COLUMNS]))
 
 
 FEED_REVISION_HISTORY_SQL = (
@@ -300,7 +301,8 @@ FEED_REPEATS_BY_SOURCE_SQL = (
 
 def arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: deliveries and approximate median and 90th-percentile arrival lag in hours."""
-    return fd.arrival_lag_quantiles(fd.valid_deliveries(deliveries(spark, data_dir)))
+    valid = fd.valid_deliveries(deliveries(spark, data_dir, ["source", "received_at", "date"]))
+    return fd.arrival_lag_quantiles(valid)
 
 
 # Exact quantiles (lower value at rank ceil(q * n)); the approximate job must
