@@ -57,22 +57,31 @@ def quarantined_deliveries(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def latest_versions(deliveries: DataFrame) -> DataFrame:
+def latest_versions(deliveries: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
     """One row per ``event_ref``: the delivery received last, the largest ``feed_id`` breaking ties.
 
     The choice depends only on the rows, not on their order, so merging a
     later batch into an earlier result gives the same table as one pass over
     both (see :func:`upsert_latest`).  Spark plans the ``row_number() == 1``
     filter with a partial group limit before the shuffle, so each map task
-    sends at most one row per event.
+    sends at most one row per event.  ``within`` names columns that are a
+    function of ``event_ref`` (such as a hash bucket) to partition by as well,
+    so that rows already clustered by them need no further shuffle.
     """
-    spec = Window.partitionBy("event_ref").orderBy(F.col("received_at").desc(), F.col("feed_id").desc())
+    spec = Window.partitionBy(*within, "event_ref").orderBy(F.col("received_at").desc(), F.col("feed_id").desc())
     return deliveries.withColumn("_rn", F.row_number().over(spec)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert_latest(target: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge a batch of deliveries into a table of latest versions, keyed by ``event_ref``."""
-    return latest_versions(target.unionByName(batch))
+def upsert_latest(target: DataFrame, batch: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Merge a batch of deliveries into a table of latest versions, keyed by ``event_ref``.
+
+    With ``within`` (columns that are functions of ``event_ref``), rows are
+    first clustered by those columns, so each cluster's rows end in one task.
+    """
+    rows = target.unionByName(batch)
+    if within:
+        rows = rows.repartition(*within)
+    return latest_versions(rows, within)
 
 
 def revision_history(deliveries: DataFrame) -> DataFrame:

@@ -25,7 +25,16 @@ from attrition.sources.tables import (
     write_table,
 )
 from attrition.sources.snapshot import LayoffSnapshot
-from attrition.streaming.feed_stream import VALID_FEED_SCHEMA, maintain_latest, run_distinct_deliveries
+from attrition.streaming.feed_stream import (
+    BUCKET,
+    VALID_FEED_SCHEMA,
+    current_latest,
+    current_partials,
+    maintain_latest,
+    run_distinct_deliveries,
+)
+
+CLEAN = "clean"
 
 _NINE = ", ".join(f'"{c}"' if c == "date" else c for c in EVENT_COLUMNS)
 _FEED_ALL = f"feed_id, event_ref, received_at, source, {_NINE}"
@@ -147,15 +156,22 @@ def incremental_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_incremental_clean(
     spark: SparkSession, feed_path: str, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Run (or resume) the incremental clean of the feed at ``feed_path`` with state under ``root``."""
-    tables = maintain_latest(
-        spark, feed_path, root, f"{root}/_checkpoint", {"clean": clean_events}, max_files_per_trigger
-    )
-    return tables.latest("clean", _clean_schema(spark))
-
+    """Run (or resume) the incremental clean of the feed at ``feed_path`` with state under ``root``.
 
-def _clean_schema(spark: SparkSession):
-    return clean_events(spark.createDataFrame([], VALID_FEED_SCHEMA)).schema
+    Each batch is upserted by event into the bucketed latest-version table.
+    The clean table is then rebuilt once from the latest versions (the peer
+    fill looks across events of a company, so it is not a per-bucket step)
+    and recorded under the last batch; a run that found no new batch reuses
+    the recorded one.
+    """
+    tables = maintain_latest(spark, feed_path, root, f"{root}/_checkpoint", max_files_per_trigger=max_files_per_trigger)
+    schema = clean_events(spark.createDataFrame([], VALID_FEED_SCHEMA)).schema
+    last = tables.last_batch()
+    done = tables.committed(CLEAN)
+    if last is not None and not (done and done[-1][0] >= last):
+        location, _ = tables.write(last, CLEAN, clean_events(current_latest(tables)))
+        tables.commit([(last, CLEAN, location, None)])
+    return tables.latest(CLEAN, schema)
 
 
 def _clean_steps_sql(src: str) -> str:
@@ -205,36 +221,54 @@ STREAM_DISTINCT_DELIVERIES_SQL = _DELIVERIES_SQL
 
 def monthly_event_totals(latest: DataFrame) -> DataFrame:
     """Per event month: events and their total headcount, over the latest dated version of each event."""
+    return combine_monthly(monthly_partial(latest.withColumn(BUCKET, F.lit(0))))
+
+
+def monthly_partial(latest: DataFrame) -> DataFrame:
+    """Per bucket and event month: events and summed headcount of the bucket's latest dated versions."""
     dated = latest.filter(F.col("date").isNotNull())
-    return dated.groupBy(F.date_format("date", "yyyy-MM").alias("month")).agg(
-        F.count(F.lit(1)).alias("events"), F.sum("total_laid_off").cast("long").alias("total_laid_off_sum")
+    return dated.groupBy(BUCKET, F.date_format("date", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("events"), F.sum("total_laid_off").alias("total_laid_off_sum")
+    )
+
+
+def combine_monthly(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("month").agg(
+        F.sum("events").cast("long").alias("events"), F.sum("total_laid_off_sum").cast("long").alias("total_laid_off_sum")
     )
 
 
 def company_event_totals(latest: DataFrame) -> DataFrame:
     """Per company group (trimmed, ignoring case and accents): events and total headcount."""
-    trimmed = latest.select(trim_spaces("company").alias("company"), "total_laid_off")
-    per_spelling = trimmed.groupBy("company").agg(
-        F.count(F.lit(1)).alias("_events"), F.sum("total_laid_off").alias("_total")
+    return combine_companies(company_partial(latest.withColumn(BUCKET, F.lit(0))))
+
+
+def company_partial(latest: DataFrame) -> DataFrame:
+    """Per bucket and trimmed company spelling: events and summed headcount."""
+    trimmed = latest.select(BUCKET, trim_spaces("company").alias("company"), "total_laid_off")
+    return trimmed.groupBy(BUCKET, "company").agg(
+        F.count(F.lit(1)).alias("events"), F.sum("total_laid_off").alias("total_laid_off_sum")
     )
-    merged = per_spelling.groupBy(ci("company").alias("_k")).agg(
+
+
+def combine_companies(partials: DataFrame) -> DataFrame:
+    merged = partials.groupBy(ci("company").alias("_k")).agg(
         F.min("company").alias("company"),
-        F.sum("_events").cast("long").alias("events"),
-        F.sum("_total").cast("long").alias("total_laid_off_sum"),
+        F.sum("events").cast("long").alias("events"),
+        F.sum("total_laid_off_sum").cast("long").alias("total_laid_off_sum"),
     )
     return merged.select("company", "events", "total_laid_off_sum")
 
 
-def _stream_view(spark: SparkSession, data_dir: str, name: str, view) -> DataFrame:
+def _stream_summary(spark: SparkSession, data_dir: str, name: str, partial, combine) -> DataFrame:
     root = fresh_location(spark, f"feed_{name}")
-    tables = maintain_latest(spark, table_path(data_dir, "layoff_feed"), root, f"{root}/_checkpoint", {name: view})
-    latest = spark.createDataFrame([], VALID_FEED_SCHEMA)
-    return tables.latest(name, view(latest).schema)
+    tables = maintain_latest(spark, table_path(data_dir, "layoff_feed"), root, f"{root}/_checkpoint", {name: partial})
+    return combine(current_partials(tables, name, partial))
 
 
 def stream_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals by event month, maintained from the feed stream at the latest version of each event."""
-    return _stream_view(spark, data_dir, "monthly_totals", monthly_event_totals)
+    return _stream_summary(spark, data_dir, "monthly_totals", monthly_partial, combine_monthly)
 
 
 STREAM_MONTHLY_TOTALS_SQL = (
@@ -246,7 +280,7 @@ STREAM_MONTHLY_TOTALS_SQL = (
 
 def stream_company_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-company totals maintained from the feed stream, each event counted once at its latest version."""
-    return _stream_view(spark, data_dir, "company_totals", company_event_totals)
+    return _stream_summary(spark, data_dir, "company_totals", company_partial, combine_companies)
 
 
 STREAM_COMPANY_TOTALS_SQL = (

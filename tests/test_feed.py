@@ -92,3 +92,25 @@ def test_stream_totals_match_latest_versions(spark, data_root):
     latest = fd.latest_versions(fd.valid_deliveries(fd.distinct_deliveries(read_feed(spark, folder))))
     assert bag(fj.stream_monthly_totals(spark, folder).collect()) == bag(fj.monthly_event_totals(latest).collect())
     assert bag(fj.stream_company_totals(spark, folder).collect()) == bag(fj.company_event_totals(latest).collect())
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, data_root, scratch_dir):
+    import pytest
+
+    from attrition.streaming.feed_stream import LATEST, maintain_latest
+
+    files = split_feed_into_files(spark, data_root, "sf0.001", f"{scratch_dir}/incoming", pieces=2)
+    landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/state"
+    spark.read.parquet(files[0]).write.mode("append").parquet(landing)
+    maintain_latest(spark, landing, root, f"{root}/_checkpoint", buckets=32)
+    # A second batch holding a single delivery from the rest of the feed.
+    one = spark.read.parquet(files[1]).filter(F.col("date").rlike(r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$")).limit(1)
+    one.write.mode("append").parquet(landing)
+    tables = maintain_latest(spark, landing, root, f"{root}/_checkpoint")
+    log = spark.read.parquet(f"{root}/_commits")
+    last = tables.last_batch()
+    touched = log.filter((F.col("table") == LATEST) & (F.col("batch_id") == last)).count()
+    assert touched == 1
+    assert tables.bucket_count() == 32
+    with pytest.raises(ValueError):
+        maintain_latest(spark, landing, root, f"{root}/_checkpoint", buckets=16)
