@@ -158,20 +158,31 @@ def run_incremental_clean(
 ) -> DataFrame:
     """Run (or resume) the incremental clean of the feed at ``feed_path`` with state under ``root``.
 
-    Each batch is upserted by event into the bucketed latest-version table.
-    The clean table is then rebuilt once from the latest versions (the peer
-    fill looks across events of a company, so it is not a per-bucket step)
-    and recorded under the last batch; a run that found no new batch reuses
-    the recorded one.
+    Each batch is upserted by event into the bucketed latest-version table,
+    and the clean rows are rewritten only for the company buckets holding an
+    event the batch changed: the peer fill looks at every event of a company,
+    and all spellings of a company (trimmed, ignoring case and accents) fall
+    in one bucket.
     """
-    tables = maintain_latest(spark, feed_path, root, f"{root}/_checkpoint", max_files_per_trigger=max_files_per_trigger)
-    schema = clean_events(spark.createDataFrame([], VALID_FEED_SCHEMA)).schema
-    last = tables.last_batch()
-    done = tables.committed(CLEAN)
-    if last is not None and not (done and done[-1][0] >= last):
-        location, _ = tables.write(last, CLEAN, clean_events(current_latest(tables)))
-        tables.commit([(last, CLEAN, location, None)])
-    return tables.latest(CLEAN, schema)
+    tables = maintain_latest(
+        spark,
+        feed_path,
+        root,
+        f"{root}/_checkpoint",
+        max_files_per_trigger=max_files_per_trigger,
+        grouped={CLEAN: (company_group_key, clean_bucket)},
+    )
+    return current_partials(tables, CLEAN, clean_bucket).drop(BUCKET)
+
+
+def company_group_key(df: DataFrame):
+    """The company as the peer fill compares it: trimmed, ignoring case and accents."""
+    return ci(trim_spaces("company"))
+
+
+def clean_bucket(members: DataFrame) -> DataFrame:
+    """Clean rows of one or more company buckets, keeping the bucket column for storage."""
+    return clean_typed(members.select(BUCKET, "event_ref", "received_at", *EVENT_COLUMNS))
 
 
 def _clean_steps_sql(src: str) -> str:
