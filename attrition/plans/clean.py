@@ -165,12 +165,13 @@ def _ci_sql(c: str) -> str:
     return f"lower(strip_accents({c}))"
 
 
-_ALL = (
+# The nine event columns, binary order over them (NULLs first), and their fold keys, as DuckDB SQL.
+EVENT_COLUMNS_SQL = (
     'company, location, industry, total_laid_off, percentage_laid_off, "date", stage, country, '
     "funds_raised_millions"
 )
 _TEXT = {"company", "location", "industry", "percentage_laid_off", "date", "stage", "country"}
-_COLS = [c.strip() for c in _ALL.split(",")]
+_COLS = [c.strip() for c in EVENT_COLUMNS_SQL.split(",")]
 
 
 def _key_sql(c: str) -> str:
@@ -178,12 +179,12 @@ def _key_sql(c: str) -> str:
     return _ci_sql(c) if bare in _TEXT else c
 
 
-_ORDER_ALL = ", ".join(f"{c} NULLS FIRST" for c in _COLS)
-_PARTITION_ALL = ", ".join(_key_sql(c) for c in _COLS)
+BINARY_ORDER_SQL = ", ".join(f"{c} NULLS FIRST" for c in _COLS)
+FOLDED_KEYS_SQL = ", ".join(_key_sql(c) for c in _COLS)
 
 # The full-row duplicate ordinal of raw rows.
 ROW_NUMBER_FULL_KEY_SQL = (
-    f"SELECT {_ALL}, CAST(row_number() OVER (PARTITION BY {_PARTITION_ALL} ORDER BY {_ORDER_ALL}) AS INTEGER)"
+    f"SELECT {EVENT_COLUMNS_SQL}, CAST(row_number() OVER (PARTITION BY {FOLDED_KEYS_SQL} ORDER BY {BINARY_ORDER_SQL}) AS INTEGER)"
     " AS row_num FROM layoffs"
 )
 
@@ -192,7 +193,7 @@ _MDY = "'[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}'"
 # Each stage as a CTE over the previous one; CLEAN_STAGE_CTES[k] names the table after step k.
 _CTE_BODIES = [
     ("s0", "SELECT * FROM layoffs"),
-    ("s1", f"SELECT {_ALL} FROM ({ROW_NUMBER_FULL_KEY_SQL}) WHERE row_num = 1"),
+    ("s1", f"SELECT {EVENT_COLUMNS_SQL} FROM ({ROW_NUMBER_FULL_KEY_SQL}) WHERE row_num = 1"),
     (
         "s2",
         "SELECT trim(company, ' ') AS company, location, industry, total_laid_off, percentage_laid_off, "

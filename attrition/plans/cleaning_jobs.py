@@ -22,9 +22,9 @@ from attrition.operators.filters import filter_all_null, filter_missing, filter_
 from attrition.operators.numbering import deduplicate, number_rows, surplus_copies
 from attrition.operators.rules import apply_rules
 from attrition.plans.clean import (
-    _ALL,
-    _ORDER_ALL,
-    _PARTITION_ALL,
+    EVENT_COLUMNS_SQL,
+    BINARY_ORDER_SQL,
+    FOLDED_KEYS_SQL,
     BALLY_PREFIX,
     ROW_NUMBER_FULL_KEY_SQL,
     clean_table,
@@ -98,7 +98,7 @@ def row_number_global(spark: SparkSession, data_dir: str) -> DataFrame:
     return number_rows(_raw(spark, data_dir), [], "row_num")
 
 
-ROW_NUMBER_GLOBAL_SQL = f"SELECT *, CAST(row_number() OVER (ORDER BY {_ORDER_ALL}) AS INTEGER) AS row_num FROM layoffs"
+ROW_NUMBER_GLOBAL_SQL = f"SELECT *, CAST(row_number() OVER (ORDER BY {BINARY_ORDER_SQL}) AS INTEGER) AS row_num FROM layoffs"
 
 
 def row_number_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def row_number_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ROW_NUMBER_BY_COMPANY_SQL = (
     "SELECT *, CAST(row_number() OVER (PARTITION BY lower(strip_accents(company)) "
-    f"ORDER BY {_ORDER_ALL}) AS INTEGER) AS row_num FROM layoffs"
+    f"ORDER BY {BINARY_ORDER_SQL}) AS INTEGER) AS row_num FROM layoffs"
 )
 
 PARTIAL_KEY = ["company", "industry", "total_laid_off", "percentage_laid_off", "date"]
@@ -122,7 +122,7 @@ def row_number_partial_key(spark: SparkSession, data_dir: str) -> DataFrame:
 ROW_NUMBER_PARTIAL_KEY_SQL = (
     "SELECT *, CAST(row_number() OVER (PARTITION BY lower(strip_accents(company)), "
     "lower(strip_accents(industry)), total_laid_off, lower(strip_accents(percentage_laid_off)), "
-    f'lower(strip_accents("date")) ORDER BY {_ORDER_ALL}) AS INTEGER) AS row_num FROM layoffs'
+    f'lower(strip_accents("date")) ORDER BY {BINARY_ORDER_SQL}) AS INTEGER) AS row_num FROM layoffs'
 )
 
 
@@ -153,9 +153,9 @@ def rededupe_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return deduplicate(clean_table(_raw(spark, data_dir)))
 
 
-_PARTITION_CLEAN = _PARTITION_ALL.replace('lower(strip_accents("date"))', '"date"')
+FOLDED_CLEAN_KEYS_SQL = FOLDED_KEYS_SQL.replace('lower(strip_accents("date"))', '"date"')
 REDEDUPE_CLEAN_SQL = with_clean_sql(
-    f"SELECT {_ALL} FROM (SELECT *, row_number() OVER (PARTITION BY {_PARTITION_CLEAN} ORDER BY {_ORDER_ALL}) "
+    f"SELECT {EVENT_COLUMNS_SQL} FROM (SELECT *, row_number() OVER (PARTITION BY {FOLDED_CLEAN_KEYS_SQL} ORDER BY {BINARY_ORDER_SQL}) "
     "AS rn FROM clean) WHERE rn = 1"
 )
 

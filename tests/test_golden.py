@@ -167,3 +167,27 @@ def test_fold_key_keeps_no_break_space_distinct(spark):
     rows = [("Acme ", "a", "Retail", 1, None, None, None, None, None), ("ACME\u00a0", "a", None, 1, None, None, None, None, None)]
     filled = C.fill_from_peers(layoffs_frame(spark, rows), "company", "industry")
     assert sorted((r.company, r.industry) for r in filled.collect()) == [("ACME\u00a0", None), ("Acme ", "Retail")]
+
+
+def test_scan_refuses_a_changed_schema(spark, scratch_dir):
+    from attrition.sources.tables import SchemaMismatch
+
+    # A made-up export whose headcount column was stored as text.
+    spark.createDataFrame([("A", "1")], "company string, total_laid_off string").write.parquet(
+        f"{scratch_dir}/layoffs.parquet"
+    )
+    with pytest.raises(SchemaMismatch):
+        cj.scan_layoffs(spark, scratch_dir)
+
+
+def test_clean_layoffs_fails_and_commits_nothing_on_bad_date(spark, scratch_dir):
+    import glob
+
+    rows = [("A", "a", "x", 1, None, "1/5/2022", None, None, None), ("B", "b", "y", 2, None, "2/30/2023", None, None, None)]
+    folder = layoffs_dir(spark, rows, scratch_dir)
+    workspace = spark.conf.get("spark.checkpoint.dir")
+    before = set(glob.glob(f"{workspace}/layoffs_clean-*"))
+    with pytest.raises(PySparkException):
+        cj.clean_layoffs(spark, folder)
+    for made in set(glob.glob(f"{workspace}/layoffs_clean-*")) - before:
+        assert not glob.glob(f"{made}/_SUCCESS") and not glob.glob(f"{made}/*.parquet")
