@@ -173,6 +173,22 @@ def total_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
 TOTAL_BY_COUNTRY_SQL = _total_sql("min(country) AS country", _ci_sql("country"))
 
 
+def total_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People laid off per funding stage, largest first."""
+    return _text_total(clean_layoffs_frame(spark, data_dir), "stage")
+
+
+TOTAL_BY_STAGE_SQL = _total_sql("min(stage) AS stage", _ci_sql("stage"))
+
+
+def total_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People laid off per location (city or metro area), largest first."""
+    return _text_total(clean_layoffs_frame(spark, data_dir), "location")
+
+
+TOTAL_BY_LOCATION_SQL = _total_sql("min(location) AS location", _ci_sql("location"))
+
+
 def total_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """People laid off per event day, largest first."""
     totals = total_by(clean_layoffs_frame(spark, data_dir), [("date", "date")])
