@@ -165,3 +165,39 @@ def arrival_lag_quantiles(valid: DataFrame, accuracy: int = 1000) -> DataFrame:
         F.col("_q")[0].cast("double").alias("p50_lag_hours"),
         F.col("_q")[1].cast("double").alias("p90_lag_hours"),
     )
+
+
+def restatements(valid: DataFrame) -> DataFrame:
+    """Per event month: how far the latest reported totals moved from the first reports.
+
+    Each event's deliveries are ordered by (received_at, feed_id); its month
+    is that of its latest version's date, and events whose latest date is
+    NULL are left out.  One row per month: events, revised_events (more than
+    one delivery), first_total_sum and latest_total_sum (sums of the first
+    and of the latest reported head counts, NULL when all are NULL), and
+    restatement, their difference.  One aggregation per event (map-side
+    combined), then one per month.
+    """
+    order = F.struct("received_at", "feed_id")
+    per_event = valid.groupBy("event_ref").agg(
+        F.count(F.lit(1)).alias("_deliveries"),
+        F.min_by("total_laid_off", order).alias("_first"),
+        F.max_by("total_laid_off", order).alias("_last"),
+        F.max_by("date", order).alias("_date"),
+    )
+    per_month = per_event.filter(F.col("_date").isNotNull()).groupBy(
+        F.date_format("_date", "yyyy-MM").alias("month")
+    ).agg(
+        F.count(F.lit(1)).alias("events"),
+        F.sum((F.col("_deliveries") > 1).cast("long")).alias("revised_events"),
+        F.sum("_first").alias("first_total_sum"),
+        F.sum("_last").alias("latest_total_sum"),
+    )
+    return per_month.select(
+        "month",
+        "events",
+        F.col("revised_events").cast("long").alias("revised_events"),
+        F.col("first_total_sum").cast("long").alias("first_total_sum"),
+        F.col("latest_total_sum").cast("long").alias("latest_total_sum"),
+        (F.col("latest_total_sum") - F.col("first_total_sum")).cast("long").alias("restatement"),
+    )

@@ -332,6 +332,24 @@ FEED_REVISION_HISTORY_SQL = (
 )
 
 
+def feed_restatements_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per event month: events, revised events, first and latest reported totals, and the restatement."""
+    columns = ["event_ref", "received_at", "date", "total_laid_off"]
+    return fd.restatements(fd.valid_deliveries(deliveries(spark, data_dir, columns)))
+
+
+FEED_RESTATEMENTS_BY_MONTH_SQL = (
+    "SELECT strftime(d, '%Y-%m') AS month, count(*) AS events, "
+    "CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS revised_events, "
+    "CAST(sum(first_total) AS BIGINT) AS first_total_sum, CAST(sum(last_total) AS BIGINT) AS latest_total_sum, "
+    "CAST(sum(last_total) - sum(first_total) AS BIGINT) AS restatement FROM ("
+    "SELECT event_ref, count(*) AS n, arg_min_null(total_laid_off, (received_at, feed_id)) AS first_total, "
+    "arg_max_null(total_laid_off, (received_at, feed_id)) AS last_total, "
+    "arg_max_null(\"date\", (received_at, feed_id)) AS d "
+    f"FROM ({_VALID_SQL}) GROUP BY event_ref) WHERE d IS NOT NULL GROUP BY 1"
+)
+
+
 def feed_repeats_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per channel: rows, distinct deliveries, repeats and distinct events."""
     return fd.repeats_by_source(read_feed(spark, data_dir))
