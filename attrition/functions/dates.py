@@ -35,11 +35,6 @@ def parse_mdy(c: Column | str) -> Column:
     return F.when(text.rlike(MDY_SHAPE), F.try_to_date(text, MDY_FORMAT))
 
 
-def is_valid_mdy(c: Column | str) -> Column:
-    """True for valid month/day/year text, False for other text, NULL for NULL."""
-    return F.when(col(c).isNotNull(), parse_mdy(c).isNotNull())
-
-
 def require_mdy(c: Column | str) -> Column:
     """Like :func:`parse_mdy`, but any non-NULL text that is not a date fails the job."""
     text = col(c)

@@ -28,7 +28,6 @@ from attrition.sources.snapshot import LayoffSnapshot
 from attrition.streaming.feed_stream import (
     BUCKET,
     VALID_FEED_SCHEMA,
-    current_latest,
     current_partials,
     maintain_latest,
     run_distinct_deliveries,
@@ -37,7 +36,6 @@ from attrition.streaming.feed_stream import (
 CLEAN = "clean"
 
 _NINE = ", ".join(f'"{c}"' if c == "date" else c for c in EVENT_COLUMNS)
-_FEED_ALL = f"feed_id, event_ref, received_at, source, {_NINE}"
 _VALID_DATE = (
     "(regexp_full_match(\"date\", '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
     "AND try_strptime(\"date\", '%m/%d/%Y') IS NOT NULL)"
