@@ -58,3 +58,25 @@ def test_clusters_match_brute_force(spark):
     assert by_name["Acme, Inc."].cluster == by_name["Acmé"].cluster
     assert by_name["Acne"].cluster != by_name["Acmé"].cluster
     assert by_name["Qorvamta Group"].cluster == by_name["QORVANTA  GROUP LLC"].cluster
+
+
+def test_cluster_totals_add_up_per_cluster(spark, data_root):
+    from collections import defaultdict
+
+    from attrition.plans import modeling
+    from attrition.plans.reports import clean_layoffs_frame
+
+    folder = f"{data_root}/sf0.001"
+    clean = clean_layoffs_frame(spark, folder).collect()
+    mapping = {r.spelling: r.cluster for r in resolve_names(clean_layoffs_frame(spark, folder)).collect()}
+    rows, totals, spellings = defaultdict(int), defaultdict(lambda: None), defaultdict(set)
+    for r in clean:
+        if r.company is None or r.company not in mapping:
+            continue
+        c = mapping[r.company]
+        rows[c] += 1
+        spellings[c].add(r.company)
+        if r.total_laid_off is not None:
+            totals[c] = (totals[c] or 0) + r.total_laid_off
+    got = {r.cluster: (r.spellings, r.rows, r.total_laid_off_sum) for r in modeling.company_cluster_totals(spark, folder).collect()}
+    assert got == {c: (len(spellings[c]), rows[c], totals[c]) for c in rows}
