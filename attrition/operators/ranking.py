@@ -21,6 +21,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attrition.operators.filters import qualify
+
 
 
 def dense_rank_within(df: DataFrame, partition: list[str], value: str, name: str = "ranking") -> DataFrame:
@@ -42,7 +44,7 @@ def dense_rank_within(df: DataFrame, partition: list[str], value: str, name: str
 def top_dense_within(df: DataFrame, partition: list[str], value: str, n: int, name: str = "ranking") -> DataFrame:
     """Rows whose dense rank of ``value`` within ``partition`` is at most ``n`` (ties kept)."""
     spec = Window.partitionBy(*partition).orderBy(F.col(value).desc_nulls_last())
-    return df.withColumn(name, F.dense_rank().over(spec)).filter(F.col(name) <= n)
+    return qualify(df, name, F.dense_rank().over(spec), lambda rank: rank <= n)
 
 
 def running_total(
