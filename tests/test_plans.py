@@ -45,3 +45,22 @@ def test_event_rows_never_meet_in_one_task(spark, data_root, job):
 def test_text_groups_hash_aggregate_before_merging_spellings(spark, data_root):
     text = plan(rp.total_by_company(spark, f"{data_root}/sf0.001"))
     assert "HashAggregate(keys=[company" in text
+
+
+@pytest.mark.parametrize(
+    "job,columns",
+    [
+        (fj.late_arrivals_by_month, {"feed_id", "received_at", "date"}),
+        (fj.arrival_lag_quantiles, {"feed_id", "source", "received_at", "date"}),
+        (fj.feed_restatements_by_month, {"feed_id", "event_ref", "received_at", "date", "total_laid_off"}),
+    ],
+    ids=["late_arrivals", "lag_quantiles", "restatements"],
+)
+def test_feed_summaries_read_only_needed_columns(spark, data_root, job, columns):
+    import re
+
+    text = plan(job(spark, f"{data_root}/sf0.001"))
+    schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text)
+    assert schemas
+    for schema in schemas:
+        assert {field.split(":")[0] for field in schema.split(",")} == columns
