@@ -7,11 +7,16 @@ import decimal
 import os
 import tempfile
 
+import sys
+from pathlib import Path
+
 import duckdb
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.sources.tables import LAYOFFS_SCHEMA
+sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
+
+from attrition.sources.tables import LAYOFFS_SCHEMA  # the package lives at the repository root
 
 TABLES = ("layoffs", "layoff_feed", "label_rules")
 
