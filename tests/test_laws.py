@@ -90,3 +90,36 @@ def test_raw_read_keeps_every_row(spark, data_root):
 
     n = duckdb.sql(f"SELECT count(*) FROM '{folder}/layoffs.parquet'").fetchall()[0][0]
     assert read_layoffs(spark, folder).count() == n
+
+
+# Made-up deliveries: few events, tied arrival times, and repeated copies of a delivery.
+DELIVERY = st.tuples(
+    st.sampled_from(["E1", "E2", "E3"]),
+    st.integers(min_value=0, max_value=3),
+    st.sampled_from([4, 100, None]),
+    st.booleans(),
+)
+
+
+@FAST
+@given(st.lists(DELIVERY, min_size=1, max_size=20), st.integers(min_value=1, max_value=4))
+def test_upsert_by_event_ignores_batch_split_and_ties(spark, deliveries, batches):
+    import datetime as dt
+
+    from attrition.operators.feed import latest_versions, upsert_latest
+
+    base = dt.datetime(2023, 1, 1)
+    rows = []
+    for feed_id, (event, hour, total, repeated) in enumerate(deliveries, start=1):
+        row = (feed_id, event, base + dt.timedelta(hours=hour), total)
+        rows += [row, row] if repeated else [row]
+    schema = "feed_id long, event_ref string, received_at timestamp, total_laid_off int"
+    df = spark.createDataFrame(rows, schema).distinct()
+    want = {}
+    for r in set(rows):
+        if r[1] not in want or (r[2], r[0]) > (want[r[1]][2], want[r[1]][0]):
+            want[r[1]] = r
+    target = df.limit(0)
+    for b in range(batches):
+        target = upsert_latest(target, df.filter(F.col("feed_id") % batches == b))
+    assert bag(target.collect()) == bag(want.values()) == bag(latest_versions(df).collect())
