@@ -123,3 +123,20 @@ def test_upsert_by_event_ignores_batch_split_and_ties(spark, deliveries, batches
     for b in range(batches):
         target = upsert_latest(target, df.filter(F.col("feed_id") % batches == b))
     assert bag(target.collect()) == bag(want.values()) == bag(latest_versions(df).collect())
+
+
+@FAST
+@given(st.lists(st.tuples(COMPANIES, st.sampled_from([4, 100, None])), min_size=0, max_size=20))
+def test_grouped_total_matches_plain_grouping(spark, pairs):
+    from attrition.functions.text import fold_text
+    from attrition.operators.aggregates import total_by
+
+    rows = [(c, None, None, t, None, None, None, None, None) for c, t in pairs]
+    got = total_by(layoffs_frame(spark, rows), [("company", "company")]).collect()
+    groups: dict = {}
+    for c, t in pairs:
+        key = None if c is None else fold_text(c)
+        label, total = groups.get(key, (c, None))
+        label = c if label is None or (c is not None and c < label) else label
+        groups[key] = (label, total if t is None else (total or 0) + t)
+    assert bag(got) == bag(groups.values())
