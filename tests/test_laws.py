@@ -140,3 +140,24 @@ def test_grouped_total_matches_plain_grouping(spark, pairs):
         label = c if label is None or (c is not None and c < label) else label
         groups[key] = (label, total if t is None else (total or 0) + t)
     assert bag(got) == bag(groups.values())
+
+
+@FAST
+@given(st.lists(ROW, min_size=0, max_size=15))
+def test_row_numbers_follow_binary_order_within_groups(spark, rows):
+    from attrition.functions.text import fold_text
+
+    def order_key(r):
+        return tuple((v is not None, v if v is not None else 0) for v in r)
+
+    def group_key(r, idx):
+        return tuple(fold_text(r[i]) if isinstance(r[i], str) else r[i] for i in idx)
+
+    raw = layoffs_frame(spark, rows)
+    for names in (["company"], ["company", "industry", "total_laid_off", "percentage_laid_off", "date"]):
+        idx = [raw.columns.index(n) for n in names]
+        groups: dict = {}
+        for r in rows:
+            groups.setdefault(group_key(r, idx), []).append(r)
+        want = [tuple(r) + (i,) for g in groups.values() for i, r in enumerate(sorted(g, key=order_key), start=1)]
+        assert bag(number_rows(raw, names).collect()) == bag(want)
