@@ -161,3 +161,18 @@ def test_row_numbers_follow_binary_order_within_groups(spark, rows):
             groups.setdefault(group_key(r, idx), []).append(r)
         want = [tuple(r) + (i,) for g in groups.values() for i, r in enumerate(sorted(g, key=order_key), start=1)]
         assert bag(number_rows(raw, names).collect()) == bag(want)
+
+
+@FAST
+@given(st.lists(st.tuples(COMPANIES, st.sampled_from(["Germany", "germany", "Germany ", None])), min_size=0, max_size=20))
+def test_sketch_distinct_counts_are_exact_for_small_groups(spark, pairs):
+    from attrition.functions.text import fold_text
+    from attrition.operators.approx import approx_distinct_by
+
+    rows = [(c, None, None, None, None, None, None, k, None) for c, k in pairs]
+    got = {(r.rows, r.approx_companies) for r in approx_distinct_by(layoffs_frame(spark, rows), "country", "company", "approx_companies").collect()}
+    groups: dict = {}
+    for c, k in pairs:
+        n, names = groups.get(None if k is None else fold_text(k), (0, set()))
+        groups[None if k is None else fold_text(k)] = (n + 1, names | ({fold_text(c)} if c is not None else set()))
+    assert got == {(n, len(names)) for n, names in groups.values()}
