@@ -18,7 +18,7 @@ def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
 
 def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words left in each document once passages of 20 words that occur earlier are gone."""
-    kept = repeats.remove_repeats(read(spark, folder, "documents"), repeats.WORDS, window=20, gram=8, resolve=suffixes.earlier_by_fm_index)
+    kept = repeats.remove_repeats(read(spark, folder, "documents"), repeats.WORDS, window=20, gram=5, resolve=suffixes.earlier_by_fm_index)
     return kept.select("doc_id", F.col("n_units").alias("n_words"), "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
 
 

@@ -130,7 +130,7 @@ def _pieces(unit: Unit, window: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             out, sent = [], set()
             for key_, doc, text_key, start, upto, content, piece in rows:
                 if earliest[content] < (doc, text_key, start):
-                    out.append((digest(f"{doc} {start}"), doc, text_key, start, upto, None))
+                    out.append((doc, doc, text_key, start, upto, None))
                 elif content not in sent:
                     sent.add(content)
                     out.append((key_, doc, text_key, start, upto, piece))
@@ -141,7 +141,7 @@ def _pieces(unit: Unit, window: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
                     {
                         "key": signed,
                         "id": pa.array(doc, pa.int64()),
-                        "text_key": pa.array(text_key, pa.int64()),
+                        "text_key": pa.array(text_key, pa.int32()),
                         "at": pa.array(start, pa.int32()),
                         "upto": pa.array(upto, pa.int32()),
                         "piece": pa.array(piece, pa.binary()),
@@ -272,17 +272,17 @@ def remove_repeats(
     )
     pieces = (
         base.join(found, "id")
-        .select("id", F.xxhash64("text").alias("text_key"), "text", "found")
-        .mapInArrow(_pieces(unit, window), "key long, id long, text_key long, at int, upto int, piece binary")
+        .select("id", F.hash("text").alias("text_key"), "text", "found")
+        .mapInArrow(_pieces(unit, window), "key long, id long, text_key int, at int, upto int, piece binary")
     )
     spans = (
         pieces.repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(_spans(unit, window, resolve), "id long, text_key long, at int, upto int")
+        .mapInArrow(_spans(unit, window, resolve), "id long, text_key int, at int, upto int")
         .groupBy("id")
         .agg(F.collect_list(F.struct("text_key", "at", "upto")).alias("spans"))
     )
-    own = F.filter("spans", lambda s: s["text_key"] == F.xxhash64("text"))
+    own = F.filter("spans", lambda s: s["text_key"] == F.hash("text"))
     return (
         base.join(spans, "id", "left")
         .select("id", "text", own.alias("spans"))
