@@ -6,10 +6,10 @@ digest per row: what was found or removed, and a checksum where the result is a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import repeats, suffixes
+from attrition.llm import language, repeats, secrets, suffixes, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -26,3 +26,39 @@ def repeated_byte_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes left in each document once strings of 100 bytes that occur earlier are gone."""
     kept = repeats.remove_repeats(read(spark, folder, "documents"), repeats.BYTES, window=100, gram=24, resolve=suffixes.earlier_by_previous_factor)
     return kept.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _fold(folds: int) -> Column:
+    """Number of the fold that a document belongs to, by its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, by a model that never saw the held-out third."""
+    docs = read(spark, folder, "documents")
+    model = language.fit_language_model(docs.filter(_fold(3) != 1))
+    found = language.identify_language(docs, model)
+    return found.select("doc_id", F.coalesce(_fold(3) == 1, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Passwords, keys and tokens in each document: counts, places, and a checksum of the plain findings."""
+    found = secrets.find_secrets(read(spark, folder, "documents"))
+
+    def listed(rows: Column) -> Column:
+        return F.array_join(F.transform(rows, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    count = {kind: F.size(F.filter("secrets", lambda x: x["kind"] == kind)).cast("long") for kind in ("assign", "access", "hex")}
+    plain = F.filter("secrets", lambda x: x["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id", *(n.alias(f"n_{kind}") for kind, n in count.items()), F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans")
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity score of each document, by a model that never saw the labels of the held-out fifth."""
+    docs = read(spark, folder, "documents")
+    labels = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    model = toxicity.fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id").filter(_fold(5) != 0))
+    scored = toxicity.score_toxicity(docs, model)
+    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
