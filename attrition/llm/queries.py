@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import language, repeats, secrets, suffixes, toxicity
+from attrition.llm import contamination, language, mixing, repeats, secrets, sharding, suffixes, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -62,3 +62,40 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id").filter(_fold(5) != 0))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _word_count(text: Column) -> Column:
+    """Number of runs of characters other than space and U+0009 to U+000D; 0 for NULL."""
+    return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Forty shards of equal row counts in which every source has its share."""
+    text = F.coalesce("text", F.lit(""))
+    rows = read(spark, folder, "documents").select("doc_id", "source", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
+    placed = sharding.shard_by_source(rows, shards=40, text_col="text_crc32")
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+SOURCE_WEIGHTS = (5, 2, 1)
+"""Weights that the sources of a mix take in turn."""
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of all sources by weight takes from each document."""
+    rows = read(spark, folder, "documents").select("doc_id", "source", _word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text"))
+    mix = mixing.mix_sources(rows, SOURCE_WEIGHTS)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"))
+
+
+def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that stand in a passage of ten words from the benchmark."""
+    found = contamination.find_contamination(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size("hits").cast("long").alias("n_hit"),
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.size("hits") > 0).alias("contaminated"),
+    )
