@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import contamination, language, mixing, repeats, secrets, sharding, suffixes, toxicity
+from attrition.llm import contamination, language, mixing, neighbours, repeats, secrets, sharding, suffixes, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -99,3 +99,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.size("hits") > 0).alias("contaminated"),
     )
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of one label that nearly coincide, and the one kept of each group."""
+    return neighbours.link_embeddings(read(spark, folder, "embeddings"))

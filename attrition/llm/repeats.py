@@ -151,7 +151,7 @@ def _pieces(unit: Unit, window: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
-def _by_key(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
+def by_key(batches: Iterator[pa.RecordBatch], size: int, key: str = "key") -> Iterator[pa.Table]:
     """Rows sorted by key in tables of about ``size`` bytes that never part the rows of a key."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -159,7 +159,7 @@ def _by_key(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
         if sum(x.nbytes for x in held) < size:
             continue
         table = pa.Table.from_batches(held)
-        keys = np.asarray(table.column("key"))
+        keys = np.asarray(table.column(key))
         starts = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
         rows = max(1, int(size / table.nbytes * len(keys)))
         at = 0
@@ -178,7 +178,7 @@ def _spans(unit: Unit, window: int, resolve: Resolver) -> Callable[[Iterator[pa.
     """(key, id, text_key, at, upto, piece), sorted by key -> (id, text_key, at, upto) of covered spans."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _by_key(batches, SHARD_BYTES):
+        for table in by_key(batches, SHARD_BYTES):
             settled = np.asarray(table.column("piece").is_null())
             whole = table.filter(pa.array(settled)).select(["id", "text_key", "at", "upto"])
             yield from whole.combine_chunks().to_batches()
