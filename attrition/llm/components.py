@@ -2,26 +2,10 @@
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """The rows, stored in the shared checkpoint folder, with their lineage cut.
-
-    The folder is the session's ``spark.checkpoint.dir``.  A local session without one gets
-    a new temporary folder; a cluster without one is an error, since machines share no disk.
-    """
-    spark = rows.sparkSession
-    context = spark.sparkContext
-    if not context.getCheckpointDir():
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
-    return rows.checkpoint()
+from attrition.llm.storage import checkpointed
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.llm.components import checkpointed, connected_components
+from attrition.llm.components import connected_components
 from attrition.llm.repeats import by_key
 from attrition.llm.samples import bounded_sample
+from attrition.llm.storage import checkpointed
 
 TRAINING_VECTORS = 10_000
 """Distinct vectors that the rotations are learned on at most."""

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import contamination, language, mixing, neighbours, repeats, secrets, sharding, suffixes, toxicity
+from attrition.llm import contamination, language, mixing, neighbours, repeats, secrets, sharding, shingles, suffixes, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -55,16 +55,20 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """Texts of the documents that someone has labelled; one toxic label suffices."""
+    return docs.select("doc_id", "text").join(labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "doc_id")
+
+
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity score of each document, by a model that never saw the labels of the held-out fifth."""
     docs = read(spark, folder, "documents")
-    labels = read(spark, folder, "labels").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    model = toxicity.fit_toxicity_model(docs.select("doc_id", "text").join(labels, "doc_id").filter(_fold(5) != 0))
+    model = toxicity.fit_toxicity_model(with_labels(docs, read(spark, folder, "labels")).filter(_fold(5) != 0))
     scored = toxicity.score_toxicity(docs, model)
     return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
-def _word_count(text: Column) -> Column:
+def word_count(text: Column) -> Column:
     """Number of runs of characters other than space and U+0009 to U+000D; 0 for NULL."""
     return F.size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+"), "")).cast("long")
 
@@ -83,7 +87,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from each document."""
-    rows = read(spark, folder, "documents").select("doc_id", "source", _word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text"))
+    rows = read(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text"))
     mix = mixing.mix_sources(rows, SOURCE_WEIGHTS)
     return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"))
 
@@ -104,3 +108,8 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Embeddings of one label that nearly coincide, and the one kept of each group."""
     return neighbours.link_embeddings(read(spark, folder, "embeddings"))
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their four-word shingles."""
+    return shingles.join_similar(read(spark, folder, "documents"))

@@ -119,6 +119,32 @@ def fit_toxicity_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
     return ToxicityModel({x: float(weights[i]) for x, i in numbers.items()}, bias)
 
 
+class Scorer:
+    """Scores texts with a model; remembers the weights of words it has met."""
+
+    def __init__(self, model: ToxicityModel):
+        self.model, self.known = model, {}
+
+    def sentences(self, text: str) -> list[tuple[int, int, float]]:
+        """(start, end, logit) of each sentence."""
+        if len(self.known) > _CACHED_WORDS:
+            self.known.clear()
+        out = []
+        for found in _SENTENCE.finditer(text):
+            logit = self.model.bias
+            for word in _WORD.findall(found[0].lower()):
+                weight = self.known.get(word)
+                if weight is None:
+                    weight = self.known[word] = self.model.word_weight(word)
+                logit += weight
+            out.append((*found.span(), logit))
+        return out
+
+    def score(self, sentences: list[tuple[int, int, float]]) -> float:
+        """Noisy-or: the chance that at least one sentence is toxic."""
+        return float(-np.expm1(-np.logaddexp(0, [x[2] for x in sentences]).sum()))
+
+
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``id_col``, ``score`` in 0 to 1, and ``offending``, the sentences
     that are toxic by themselves as (start, end, score) in code points.
@@ -128,29 +154,24 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id"
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, float] = {}
+        scorer = Scorer(model)
         span = pa.struct([("start", pa.int32()), ("end", pa.int32()), ("score", pa.float64())])
         for batch in batches:
-            scores, spans = [], []
-            for text in batch.column("text"):
-                text = text.as_py() or ""
-                if len(known) > _CACHED_WORDS:
-                    known.clear()
-                logits, places = [], []
-                for found in _SENTENCE.finditer(text):
-                    logit = model.bias
-                    for word in _WORD.findall(found[0].lower()):
-                        weight = known.get(word)
-                        if weight is None:
-                            weight = known[word] = model.word_weight(word)
-                        logit += weight
-                    logits.append(logit)
-                    places.append(found.span())
-                clean = np.logaddexp(0, logits) if logits else np.zeros(1)
-                scores.append(float(-np.expm1(-clean.sum())))
-                spans.append([{"start": a, "end": b, "score": float(-np.expm1(-clean[i]))} for i, (a, b) in enumerate(places) if logits[i] >= 0])
-            yield pa.record_batch({"id": batch.column("id"), "score": pa.array(scores, pa.float64()), "offending": pa.array(spans, pa.list_(span))})
+            found = [scorer.sentences(text.as_py() or "") for text in batch.column("text")]
+            spans = [[{"start": a, "end": b, "score": float(1 / (1 + np.exp(-x)))} for a, b, x in doc if x >= 0] for doc in found]
+            yield pa.record_batch({"id": batch.column("id"), "score": pa.array(map(scorer.score, found), pa.float64()), "offending": pa.array(spans, pa.list_(span))})
 
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, score double, offending array<struct<start:int,end:int,score:double>>").withColumnRenamed("id", id_col)
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that score below ``threshold``, with all their columns; texts do not move."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = Scorer(model)
+        for batch in batches:
+            yield batch.filter(pa.array([scorer.score(scorer.sentences(text.as_py() or "")) < threshold for text in batch.column(text_col)], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
