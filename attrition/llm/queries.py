@@ -24,7 +24,7 @@ def repeated_word_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_byte_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Bytes left in each document once strings of 100 bytes that occur earlier are gone."""
-    kept = repeats.remove_repeats(read(spark, folder, "documents"), repeats.BYTES, window=100, gram=24, resolve=suffixes.earlier_by_previous_factor)
+    kept = repeats.remove_repeats(read(spark, folder, "documents"), repeats.BYTES, window=100, gram=16, resolve=suffixes.earlier_by_previous_factor)
     return kept.select("doc_id", F.col("n_units").alias("n_bytes"), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 

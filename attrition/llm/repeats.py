@@ -64,12 +64,17 @@ WORDS = Unit(_word_codes, bytes.split, b" ".join)
 BYTES = Unit(lambda block: (sq.byte_codes(block.data), block.offsets), bytes, bytes)
 
 
+_FIELD = 10
+_MASK = (1 << _FIELD) - 1
+
+
 def _stretches(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, text) -> (key, salt, id, at, run, n).
+    """(id, text) -> (key, id, place, n).
 
-    ``at`` and ``run`` are the first window start and the number of windows that share the
-    minimizer.  Within a batch the first stretch of a key stands for all ``n``; the others
-    are known to repeat, so a salt keeps them out of the key's group.
+    ``place`` packs three numbers, since these rows are many: the first window start, the
+    number of windows that share the minimizer, and where it begins after that start.
+    Within a batch the first stretch of a key stands for all ``n``; the others are known to
+    repeat, so they get a key of their own and need no meeting.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,33 +82,24 @@ def _stretches(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.Reco
             ids, parts = np.asarray(batch.column("id")), []
             for block in sq.blocks(batch.column("text")):
                 codes, offsets = unit.codes(block)
-                keys, at, count, text = sq.minimizers(codes, offsets, window, gram)
-                parts.append((keys, ids[block.first + text], at - offsets[text], count))
+                keys, at, count, mark, text = sq.minimizers(codes, offsets, window, gram)
+                parts.append((keys, ids[block.first + text], (at - offsets[text]) << 2 * _FIELD | count << _FIELD | mark - at))
             if not parts:
                 continue
-            keys, ids, at, count = (np.concatenate(x) for x in zip(*parts, strict=True))
+            keys, ids, place = (np.concatenate(x) for x in zip(*parts, strict=True))
             _, first, back, copies = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
             later = np.ones(len(keys), dtype=bool)
             later[first] = False
-            salt = sq.mix(ids.astype(np.uint64) + (at.astype(np.uint64) << np.uint64(32))) >> np.uint64(34)
-            yield pa.record_batch(
-                {
-                    "key": keys.view(np.int64),
-                    "salt": np.where(later, salt + np.uint64(1), 0).astype(np.int32),
-                    "id": ids,
-                    "at": at.astype(np.int32),
-                    "run": count.astype(np.int32),
-                    "n": copies[back].astype(np.int32),
-                }
-            )
+            own = sq.mix(sq.mix(ids.astype(np.uint64)) + place.astype(np.uint64))
+            yield pa.record_batch({"key": np.where(later, own, keys).view(np.int64), "id": ids, "place": place, "n": copies[back].astype(np.int32)})
 
     return run
 
 
-def _pieces(unit: Unit, window: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, text_key, text, found) -> (key, id, text_key, at, upto, piece).
+def _pieces(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(id, text_key, text, found) -> (key, id, text_key, at, upto, piece), with either ``upto`` or ``piece``.
 
-    A piece is the text under one stretch.  Of equal pieces in a batch only the earliest is
+    A piece is the text under one stretch; its key is its minimizer's content.  Of equal pieces in a batch only the earliest is
     sent to a shard; the later ones are covered as a whole and travel without text.
     """
     digest = xxhash.xxh3_64_intdigest
@@ -114,32 +110,34 @@ def _pieces(unit: Unit, window: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
             rows = []
             texts = batch.column("text").cast(pa.large_binary())
             found = batch.column("found")
-            ends, values = np.asarray(found.offsets), found.values
-            at, count, key, hot = (np.asarray(values.field(x)).tolist() for x in ("at", "run", "key", "hot"))
+            ends, packed = np.asarray(found.offsets), np.asarray(found.values)
+            hot, place = (packed < 0).tolist(), np.abs(packed)
+            at, count, mark = ((place >> 2 * _FIELD).tolist(), (place >> _FIELD & _MASK).tolist(), (place & _MASK).tolist())
             for i, (doc, text_key) in enumerate(zip(batch.column("id").to_pylist(), batch.column("text_key").to_pylist(), strict=True)):
                 units = unit.split(texts[i].as_py() or b"")
                 for j in range(ends[i], ends[i + 1]):
                     width = 1 if hot[j] else count[j]
+                    key = digest(unit.join(units[at[j] + mark[j] : at[j] + mark[j] + gram]))
                     for start in range(at[j], at[j] + count[j], width):
                         piece = unit.join(units[start : start + width + window - 1])
                         content = digest(piece)
-                        place = (doc, text_key, start)
-                        rows.append((content if hot[j] else key[j], *place, start + width + window - 1, content, piece))
-                        if content not in earliest or place < earliest[content]:
-                            earliest[content] = place
+                        own = (doc, text_key, start)
+                        rows.append((content if hot[j] else key, *own, start + width + window - 1, content, piece))
+                        if content not in earliest or own < earliest[content]:
+                            earliest[content] = own
             out, sent = [], set()
             for key_, doc, text_key, start, upto, content, piece in rows:
                 if earliest[content] < (doc, text_key, start):
                     out.append((doc, doc, text_key, start, upto, None))
                 elif content not in sent:
                     sent.add(content)
-                    out.append((key_, doc, text_key, start, upto, piece))
+                    out.append((key_, doc, text_key, start, None, piece))
             if out:
                 key_, doc, text_key, start, upto, piece = zip(*out, strict=True)
-                signed = np.array([x & 0xFFFFFFFFFFFFFFFF for x in key_], dtype=np.uint64).view(np.int64)
+                short = np.array([x & 0x7FFFFFFF for x in key_], dtype=np.int32)  # keys that coincide only share an index
                 yield pa.record_batch(
                     {
-                        "key": signed,
+                        "key": short,
                         "id": pa.array(doc, pa.int64()),
                         "text_key": pa.array(text_key, pa.int32()),
                         "at": pa.array(start, pa.int32()),
@@ -175,13 +173,14 @@ def by_key(batches: Iterator[pa.RecordBatch], size: int, key: str = "key") -> It
 
 
 def _spans(unit: Unit, window: int, resolve: Resolver) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(key, id, text_key, at, upto, piece), sorted by key -> (id, text_key, at, upto) of covered spans."""
+    """(key, id, text_key, at, upto, piece), sorted by key -> (id, text_key, span); a span packs its start and end."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_key(batches, SHARD_BYTES):
             settled = np.asarray(table.column("piece").is_null())
-            whole = table.filter(pa.array(settled)).select(["id", "text_key", "at", "upto"])
-            yield from whole.combine_chunks().to_batches()
+            whole = table.filter(pa.array(settled))
+            at, upto = (np.asarray(whole.column(x)).astype(np.int64) for x in ("at", "upto"))
+            yield pa.record_batch({"id": whole.column("id").combine_chunks(), "text_key": whole.column("text_key").combine_chunks(), "span": at << 32 | upto})
             table = table.filter(pa.array(~settled)).combine_chunks()
             if not table.num_rows:
                 continue
@@ -196,13 +195,12 @@ def _spans(unit: Unit, window: int, resolve: Resolver) -> Callable[[Iterator[pa.
             edges = np.diff(np.concatenate([[False], covered]).astype(np.int8))
             first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
             piece = np.searchsorted(offsets, first, side="right") - 1
-            start = at[piece] + first - offsets[piece]
+            start = at[piece].astype(np.int64) + first - offsets[piece]
             yield pa.record_batch(
                 {
                     "id": doc[piece],
                     "text_key": text_key[piece],
-                    "at": start.astype(np.int32),
-                    "upto": (start + last - first + window - 1).astype(np.int32),
+                    "span": start << 32 | (start + last - first + window - 1),
                 }
             )
 
@@ -216,16 +214,14 @@ def _without(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
         for batch in batches:
             texts = batch.column("text").cast(pa.large_binary())
             spans = batch.column("spans").fill_null([])
-            ends = np.asarray(spans.offsets)
-            at, upto = (np.asarray(spans.values.field(x)) for x in ("at", "upto"))
+            ends, packed = np.asarray(spans.offsets), np.asarray(spans.values)
             out = []
             for i in range(batch.num_rows):
                 units = unit.split(texts[i].as_py() or b"")
                 n, runs, kept, done = len(units), 0, [], 0
-                begin, end = at[ends[i] : ends[i + 1]], upto[ends[i] : ends[i + 1]]
-                order = np.argsort(begin, kind="stable")
+                own = np.sort(packed[ends[i] : ends[i + 1]])
                 reached = -1
-                for a, b in zip(begin[order].tolist(), end[order].tolist(), strict=True):
+                for a, b in zip((own >> 32).tolist(), (own & 0xFFFFFFFF).tolist(), strict=True):
                     if a > reached:
                         runs += 1
                         if a > done:
@@ -257,35 +253,34 @@ def remove_repeats(
     windows are judged on the texts as given.  Returns one row per input row: ``id_col``,
     ``n_units``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (binary).
 
-    Odd input: a NULL text is empty; a NULL id comes last.  Rows that share id and text are
+    ``window`` is at most 1,000 units.  Odd input: a NULL text is empty; a NULL id comes last.  Rows that share id and text are
     one document and are treated alike; rows that share only the id count as documents of
     their own, in a fixed order.  Columns other than the two named are ignored.
     """
     base = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).cast("string").alias("text"))
-    named = base.mapInArrow(_stretches(unit, window, gram), "key long, salt int, id long, at int, run int, n int")
-    total = F.sum("n").over(Window.partitionBy("key", "salt"))
-    found = (
-        named.withColumn("total", total)
-        .filter("total > 1")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("at", "run", "key", (F.col("total") > hot_above).alias("hot"))).alias("found"))
-    )
+    named = base.mapInArrow(_stretches(unit, window, gram), "key long, id long, place long, n int")
+    total = F.sum("n").over(Window.partitionBy("key"))
+    marked = F.when(F.col("total") > hot_above, -F.col("place")).otherwise(F.col("place"))  # negative: a hot key
+    found = named.withColumn("total", total).filter("total > 1").groupBy("id").agg(F.collect_list(marked).alias("found"))
     pieces = (
         base.join(found, "id")
         .select("id", F.hash("text").alias("text_key"), "text", "found")
-        .mapInArrow(_pieces(unit, window), "key long, id long, text_key int, at int, upto int, piece binary")
+        .mapInArrow(_pieces(unit, window, gram), "key int, id long, text_key int, at int, upto int, piece binary")
     )
     spans = (
         pieces.repartition("key")
         .sortWithinPartitions("key")
-        .mapInArrow(_spans(unit, window, resolve), "id long, text_key int, at int, upto int")
-        .groupBy("id")
-        .agg(F.collect_list(F.struct("text_key", "at", "upto")).alias("spans"))
+        .mapInArrow(_spans(unit, window, resolve), "id long, text_key int, span long")
+        .repartition("id")
+        .groupBy("id", "text_key")
+        .agg(F.collect_list("span").alias("spans"))
+        .withColumnRenamed("id", "of")
     )
-    own = F.filter("spans", lambda s: s["text_key"] == F.hash("text"))
+    # Joined by id alone, so that both joins use the same exchange of the texts.
+    own = (F.col("id") == F.col("of")) & (F.hash("text") - F.col("text_key").cast("long") == 0)
     return (
-        base.join(spans, "id", "left")
-        .select("id", "text", own.alias("spans"))
+        base.join(spans, own, "left")
+        .select("id", "text", "spans")
         .mapInArrow(_without(unit), "id long, n_units long, n_removed long, n_spans long, kept binary")
         .withColumn("id", F.nullif("id", F.lit(NO_ID)))
         .withColumnRenamed("id", id_col)

@@ -126,7 +126,7 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def minimizers(codes: np.ndarray, offsets: np.ndarray, window: int, gram: int) -> tuple[np.ndarray, ...]:
-    """Stretches of windows that share their minimizer: (its hash, first window start, windows, text).
+    """Stretches of windows that share their minimizer: (its hash, first window start, windows, its start, text).
 
     The minimizer of a window is its run of ``gram`` codes with the smallest hash, the
     leftmost of equals, so it depends on the window's content alone.
@@ -134,7 +134,7 @@ def minimizers(codes: np.ndarray, offsets: np.ndarray, window: int, gram: int) -
     n = len(codes)
     if n < window:
         none = np.zeros(0, dtype=np.int64)
-        return none.astype(np.uint64), none, none, none
+        return none.astype(np.uint64), none, none, none, none
     starts = np.arange(n - gram + 1)
     hashes = run_hashes(codes, starts, starts + gram)
     low = np.uint64(32)
@@ -146,4 +146,4 @@ def minimizers(codes: np.ndarray, offsets: np.ndarray, window: int, gram: int) -
     new = np.flatnonzero(np.concatenate([[True], chosen[1:] != chosen[:-1]])) if len(at) else at
     count = np.diff(np.concatenate([new, [len(at)]]))
     first = at[new]
-    return hashes[chosen[new]], first, count, np.searchsorted(offsets, first, side="right") - 1
+    return hashes[chosen[new]], first, count, chosen[new], np.searchsorted(offsets, first, side="right") - 1

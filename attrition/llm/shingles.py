@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from attrition.llm import sequences as sq
 from attrition.llm.components import connected_components
-from attrition.llm.storage import checkpointed
+from attrition.llm.storage import stored
 
 FRAGMENTS = 16
 """Parts of the global order that count overlaps separately."""
@@ -76,11 +76,12 @@ def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def _prefixes(words: int, percent: int, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(text) -> (shingle, salt, node, size, at, hub, hub_size, hub_at, n).
+    """(text) -> (shingle, node, place, hub, hub_place, n).
 
-    ``at`` is the shingle's place in the global order of the set.  In a batch, the set in
-    which a shingle comes first is its hub; it stands for all ``n`` in the shingle's group.
-    The others know their hub and are salted, so a group has one row per batch at most.
+    ``place`` packs the size of the set and where the shingle stands in its global order.
+    In a batch, the set in which a shingle comes first is its hub; it has no ``hub`` itself
+    and stands for all ``n``.  The others name it and so leave the shingle's group, which
+    has one row per batch at most.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,16 +103,14 @@ def _prefixes(words: int, percent: int, counts: np.ndarray) -> Callable[[Iterato
             new = np.concatenate([[True], shingle[1:] != shingle[:-1]])
             start = np.flatnonzero(new)
             hub = start[np.cumsum(new) - 1]
+            place = size << 32 | at
             yield pa.record_batch(
                 {
                     "shingle": shingle.view(np.int64),
-                    "salt": np.where(new, 0, (node & 0x7FFFFFFF) | 1).astype(np.int32),
                     "node": node,
-                    "size": size.astype(np.int32),
-                    "at": at.astype(np.int32),
+                    "place": place,
                     "hub": pa.array(node[hub], mask=new),
-                    "hub_size": pa.array(size[hub].astype(np.int32), mask=new),
-                    "hub_at": pa.array(at[hub].astype(np.int32), mask=new),
+                    "hub_place": pa.array(place[hub], mask=new),
                     "n": np.diff(np.append(start, len(new)))[np.cumsum(new) - 1].astype(np.int32),
                 }
             )
@@ -124,8 +123,10 @@ def _fragments(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, out = batch.column("node").to_pylist(), []
+            nodes, out = batch.column("node").to_pylist(), []  # an id can repeat, so texts of other nodes may come along
             for row, shingles in shingle_sets(batch.column("text"), words):
+                if not len(shingles) or _node(shingles) != nodes[row]:
+                    continue
                 cuts = np.searchsorted(shingles, np.arange(1, FRAGMENTS, dtype=np.uint64) << np.uint64(60))
                 out += [(nodes[row], i, part.view(np.int64)) for i, part in enumerate(np.split(shingles, cuts)) if len(part)]
             if out:
@@ -135,12 +136,11 @@ def _fragments(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return run
 
 
-def _possible(size: Column, at: Column, other_size: Column, other_at: Column, percent: int) -> Column:
+def _possible(place: Column, other: Column, percent: int) -> Column:
     """Whether two sets whose first common shingle stands at these places can still be similar."""
+    (size, at), (other_size, other_at) = ((F.shiftright(x, 32), x.bitwiseAND(F.lit(0xFFFFFFFF))) for x in (place, other))
     most = F.least(size - at, other_size - other_at)
-    return ((100 + percent) * most.cast("long") >= percent * (size + other_size).cast("long")) & (
-        100 * F.least(size, other_size).cast("long") >= percent * F.greatest(size, other_size).cast("long")
-    )
+    return ((100 + percent) * most >= percent * (size + other_size)) & (100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
 
 
 def _similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
@@ -157,9 +157,8 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str
     Documents link if their sets of ``words``-word shingles (A-Z in lower case) have a
     Jaccard similarity of ``percent`` or more; ``component_id`` is the smallest id reachable
     by links.  A text with fewer words is one shingle; one that is NULL or has no word has
-    an empty set and links with nothing.  Ids may repeat; rows with a NULL id are judged as
-    well, and have a NULL component unless they link to a row with an id.  Other columns are
-    ignored.
+    an empty set and links with nothing.  Ids may repeat; a row with a NULL id only joins
+    rows with an equal set, and else has a NULL component.  Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = rows.select("text")
@@ -167,41 +166,37 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str
     counted = texts.mapInArrow(_counts(words), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
     counts[np.asarray(counted.column("slot"))] = np.asarray(counted.column("n"))
 
-    group = Window.partitionBy("shingle", "salt")
-    hub = F.min(F.struct("at", "node", "size")).over(group)
-    entries = checkpointed(
-        texts.mapInArrow(
-            _prefixes(words, percent, counts), "shingle long, salt int, node long, size int, at int, hub long, hub_size int, hub_at int, n int"
-        )
-        .select("*", hub.alias("first"), F.sum("n").over(group).alias("total"))
+    group = Window.partitionBy("shingle", "hub")
+    first = F.min(F.struct(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)), "node", "place")).over(group)
+    entries = stored(
+        texts.mapInArrow(_prefixes(words, percent, counts), "shingle long, node long, place long, hub long, hub_place long, n int")
+        .select("*", first.alias("first"), F.sum("n").over(group).alias("total"))
         .filter("total > 1")
-        .select(
-            "shingle", "node", "size", "at",
-            F.coalesce("hub", "first.node").alias("hub"), F.coalesce("hub_size", "first.size").alias("hub_size"), F.coalesce("hub_at", "first.at").alias("hub_at"),
-        )
+        .select("shingle", "node", "place", F.coalesce("hub", "first.node").alias("hub"), F.coalesce("hub_place", "first.place").alias("hub_place"))
     )
-    sets = checkpointed(rows.mapInArrow(_sets(words), "id long, n long, node long"))
+    sets = stored(rows.mapInArrow(_sets(words), "id long, n long, node long"))
     nodes = sets.filter("node is not null").groupBy("node").agg(F.min("id").alias("least"))
 
     def pairs(found: DataFrame, other: str) -> DataFrame:
-        return found.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b"), (F.col("size") + F.col(f"{other}_size")).alias("sizes")).distinct()
+        sizes = F.shiftright("place", 32) + F.shiftright(f"{other}_place", 32)
+        return found.select(F.least("node", other).alias("a"), F.greatest("node", other).alias("b"), sizes.alias("sizes")).distinct()
+
+    def similar(found: DataFrame) -> DataFrame:
+        asked = stored(found.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", F.col("least").alias("id")))
+        parts = rows.join(asked, "id").select("node", "text").mapInArrow(_fragments(words), "node long, fragment int, part array<long>")
+        return stored(_similar(found, stored(parts.dropDuplicates(["node", "fragment"])), percent))
 
-    near = _possible(F.col("size"), F.col("at"), F.col("hub_size"), F.col("hub_at"), percent)
-    to_hubs = checkpointed(pairs(entries.filter((F.col("node") != F.col("hub")) & near), "hub"))
-    asked = entries.select("node").distinct().join(nodes, "node").filter("least is not null")
-    parts = checkpointed(rows.join(asked.withColumnRenamed("least", "id"), "id").dropDuplicates(["node"]).select("node", "text").mapInArrow(_fragments(words), "node long, fragment int, part array<long>"))
-    links = checkpointed(_similar(to_hubs, parts, percent))
+    to_hubs = stored(pairs(entries.filter((F.col("node") != F.col("hub")) & _possible(F.col("place"), F.col("hub_place"), percent)), "hub"))
+    links = similar(to_hubs)
 
     # Members of a shingle's group that the hubs have not joined are compared with the rest of it.
     joined = connected_components(links)
-    placed = entries.select("shingle", "node", "size", "at").distinct().join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    placed = entries.select("shingle", "node", "place").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last")).filter("main != last").drop("last")
-    placed = checkpointed(placed.join(split, "shingle"))
-    others = placed.select("shingle", *(F.col(x).alias(f"other_{x}") for x in ("size", "at", "component")), F.col("node").alias("other"))
+    others = placed.select("shingle", F.col("node").alias("other"), F.col("place").alias("other_place"), F.col("component").alias("other_component"))
     apart = (F.col("component") != F.col("main")) & (F.col("component") != F.col("other_component"))
-    near = _possible(F.col("size"), F.col("at"), F.col("other_size"), F.col("other_at"), percent)
-    late = pairs(placed.join(others, "shingle").filter(apart & near), "other").join(to_hubs, ["a", "b"], "left_anti")
-    links = links.unionByName(_similar(late, parts, percent))
+    late = placed.join(split, "shingle").join(others, "shingle").filter(apart & _possible(F.col("place"), F.col("other_place"), percent))
+    links = links.unionByName(similar(stored(pairs(late, "other").join(to_hubs, ["a", "b"], "left_anti"))))
 
     ids = nodes.filter("least is not null")
     edges = links.join(ids.toDF("a", "x"), "a").join(ids.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
