@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 
 from attrition.plans import reports as rp
-from conftest import duck
+from layoff_rows import duck
 
 
 def test_distinct_companies_within_five_percent_and_exact_when_small(spark, data_root):

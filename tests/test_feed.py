@@ -10,7 +10,7 @@ from attrition.plans import feed_jobs as fj
 from attrition.sources.snapshot import LayoffSnapshot
 from attrition.sources.tables import read_feed, read_layoffs
 from attrition.streaming.feed_stream import run_distinct_deliveries
-from conftest import bag
+from layoff_rows import bag
 
 
 def split_feed_into_files(spark, data_root, scale, folder, pieces=4):

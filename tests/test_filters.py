@@ -13,7 +13,7 @@ from attrition.operators.filters import (
     filter_prefix,
     sort_by,
 )
-from conftest import GOLDEN_ROWS, layoffs_frame
+from layoff_rows import GOLDEN_ROWS, layoffs_frame
 
 
 def companies(df):

@@ -11,7 +11,7 @@ from attrition.operators import cleaning as C
 from attrition.plans import cleaning_jobs as cj
 from attrition.plans import reports as rp
 from attrition.plans.clean import clean_table
-from conftest import layoffs_dir, layoffs_frame, tuples
+from layoff_rows import layoffs_dir, layoffs_frame, tuples
 
 D = dt.date
 

@@ -13,7 +13,7 @@ from attrition.operators.numbering import deduplicate, number_rows, surplus_copi
 from attrition.operators.ranking import dense_rank_within
 from attrition.plans import reports as rp
 from attrition.sources.tables import read_layoffs
-from conftest import bag, layoffs_frame
+from layoff_rows import bag, layoffs_frame
 
 # Small made-up alphabets so that generated rows collide often: case, accent and padding variants.
 COMPANIES = st.sampled_from(["Acme", "ACME", " Acme", "Acmé", "acme ", "Beta", None])

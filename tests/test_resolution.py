@@ -6,7 +6,7 @@ import regex
 
 from attrition.functions.text import fold_text
 from attrition.operators.resolution import LEGAL_FORMS, MIN_FUZZY_LENGTH, resolve_names
-from conftest import layoffs_frame
+from layoff_rows import layoffs_frame
 
 # Made-up company spellings: case, accents, punctuation, spacing, legal forms, typos and look-alikes.
 NAMES = [

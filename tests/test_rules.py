@@ -7,7 +7,7 @@ import duckdb
 from attrition.functions.text import fold_text
 from attrition.plans.cleaning_jobs import apply_label_rules
 from attrition.sources.tables import EVENT_COLUMNS
-from conftest import bag
+from layoff_rows import bag
 
 
 def apply_in_python(row: dict, rules: list[tuple]) -> dict:
@@ -34,7 +34,7 @@ def test_rules_match_row_by_row_application(spark, data_root):
 
 def test_rules_apply_in_order(spark):
     from attrition.operators.rules import apply_rules
-    from conftest import layoffs_frame
+    from layoff_rows import layoffs_frame
 
     rows = [("Bally Co", None, "crypto", None, None, None, None, "United States..", None)]
     rules = spark.createDataFrame(
