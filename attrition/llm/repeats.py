@@ -87,6 +87,7 @@ def _stretches(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.Reco
             if not parts:
                 continue
             keys, ids, place = (np.concatenate(x) for x in zip(*parts, strict=True))
+            keys = keys >> np.uint64(16)  # 48 bits; keys that coincide are told apart by their text later
             _, first, back, copies = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
             later = np.ones(len(keys), dtype=bool)
             later[first] = False
