@@ -35,6 +35,12 @@ def parse_mdy(c: Column | str) -> Column:
     return F.when(text.rlike(MDY_SHAPE), F.try_to_date(text, MDY_FORMAT))
 
 
+def names_no_day(c: Column | str) -> Column:
+    """True for non-NULL text that is not a valid month/day/year date."""
+    text = col(c)
+    return text.isNotNull() & parse_mdy(text).isNull()
+
+
 def require_mdy(c: Column | str) -> Column:
     """Like :func:`parse_mdy`, but any non-NULL text that is not a date fails the job."""
     text = col(c)

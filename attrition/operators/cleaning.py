@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.functions.dates import iso_text, require_mdy
+from attrition.functions.dates import MDY_FORMAT, iso_text, names_no_day, require_mdy
 from attrition.functions.text import (
     blank_to_null as blank_expr,
 )
@@ -59,9 +59,19 @@ def retype_date(df: DataFrame, name: str) -> DataFrame:
     return _replace(df, name, checked)
 
 
+def require_dates(df: DataFrame, name: str) -> DataFrame:
+    """All rows of ``df``, failing the job if any holds text in ``name`` that is not month/day/year.
+
+    The check is a filter that Spark takes for nondeterministic, so later filters stay above it and
+    the column stays in the plan: a report that drops the column or the row still fails.
+    """
+    error = F.raise_error(F.concat(F.lit("date text is not month/day/year: '"), F.col(name), F.lit("'")))
+    return df.filter(F.when(names_no_day(name), error.cast("boolean")).otherwise(F.spark_partition_id() >= 0))
+
+
 def parse_dates(df: DataFrame, name: str) -> DataFrame:
-    """Both date steps at once: month/day/year text straight to a date column."""
-    return _replace(df, name, require_mdy(name))
+    """Both date steps at once: month/day/year text straight to a date column, every row checked."""
+    return _replace(require_dates(df, name), name, F.try_to_date(F.col(name), MDY_FORMAT))
 
 
 def blank_to_null(df: DataFrame, name: str) -> DataFrame:

@@ -19,9 +19,9 @@ The work never sends a whole group to one task:
    offset from a boundary table with at most two rows per partition.  That
    table is the only thing broadcast, and its size is bounded by the
    partition count, not by the data.
-3. Copies are expanded back to rows.  A distinct row with very many copies is
-   cut into fixed-size pieces that are spread over all partitions before
-   expansion, so no single task generates a hot group.
+3. Copies are expanded back to rows: cut into pieces of bounded size, spread
+   over all partitions and then expanded, so no single task generates a hot
+   group.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ from attrition.session import materialize, shuffle_partitions
 COPIES = "_copies"
 START = "_start"
 
-# Largest copy count expanded in place; larger ones are cut into pieces this size.
+# Most copies of a row that one task expands at a time.
 EXPAND_PIECE = 1 << 16
 
 
@@ -118,44 +118,20 @@ def _starts_split(counted: DataFrame, columns: list[str], group_cols: list[str])
     return joined.select(*[_q(c) for c in columns], COPIES, start.alias(START))
 
 
-def expand_copies(starts: DataFrame, columns: list[str], name: str) -> DataFrame:
+def expand_copies(starts: DataFrame, columns: list[str], name: str, piece: int = EXPAND_PIECE) -> DataFrame:
     """One output row per copy, numbered ``_start``, ``_start + 1``, ...
 
-    Rows with more than :data:`EXPAND_PIECE` copies are cut into pieces that a
-    hash shuffle spreads over all partitions before they are expanded.
+    Copies are cut into pieces of at most ``piece`` rows, which a hash shuffle
+    spreads over all partitions before they are expanded.
     """
-    spark = starts.sparkSession
     keep = [_q(c) for c in columns]
     zero = F.lit(0).cast("long")
-
-    small = starts.filter(F.col(COPIES) <= EXPAND_PIECE).select(
-        *keep, START, F.explode(F.sequence(zero, F.col(COPIES) - 1)).alias("_i")
-    )
-    pieces = (
-        starts.filter(F.col(COPIES) > EXPAND_PIECE)
-        .select(
-            *keep,
-            START,
-            COPIES,
-            F.explode(F.sequence(zero, F.floor((F.col(COPIES) - 1) / EXPAND_PIECE).cast("long"))).alias(
-                "_piece"
-            ),
-        )
-        .repartition(shuffle_partitions(spark), "_piece", START)
-        .select(
-            *keep,
-            (F.col(START) + F.col("_piece") * EXPAND_PIECE).alias(START),
-            F.explode(
-                F.sequence(
-                    zero,
-                    F.least(F.lit(EXPAND_PIECE).cast("long"), F.col(COPIES) - F.col("_piece") * EXPAND_PIECE)
-                    - 1,
-                )
-            ).alias("_i"),
-        )
-    )
-    out = small.unionByName(pieces)
-    return out.select(*keep, (F.col(START) + F.col("_i")).cast("int").alias(name))
+    pieces = starts.select(
+        *keep, START, COPIES, F.explode(F.sequence(zero, F.col(COPIES) - 1, F.lit(piece).cast("long"))).alias("_from")
+    ).repartition(shuffle_partitions(starts.sparkSession), "_from", START)
+    size = F.least(F.lit(piece).cast("long"), F.col(COPIES) - F.col("_from"))
+    numbered = pieces.select(*keep, START, "_from", F.explode(F.sequence(zero, size - 1)).alias("_i"))
+    return numbered.select(*keep, (F.col(START) + F.col("_from") + F.col("_i")).cast("int").alias(name))
 
 
 def number_rows(

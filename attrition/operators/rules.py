@@ -18,9 +18,6 @@ from pyspark.sql import functions as F
 
 from attrition.functions.text import starts_with_ci, strip_trailing
 
-# A rules table larger than this is rejected rather than pulled to the driver.
-MAX_RULES = 1000
-
 ACTIONS = ("set", "strip_trailing")
 
 
@@ -39,11 +36,8 @@ def _rule_expr(df: DataFrame, match_column: str, prefix: str, target: str, actio
 
 def apply_rules(df: DataFrame, rules: DataFrame) -> DataFrame:
     """Apply every rule of ``rules`` to ``df`` in ascending ``rule_id``."""
-    listed = rules.orderBy("rule_id").limit(MAX_RULES + 1).collect()
-    if len(listed) > MAX_RULES:
-        raise ValueError(f"rules table holds more than {MAX_RULES} rules")
     out = df
-    for r in listed:
+    for r in rules.orderBy("rule_id").collect():
         out = out.withColumn(
             r["target_column"],
             _rule_expr(out, r["match_column"], r["match_prefix"], r["target_column"], r["action"], r["value"]),

@@ -18,7 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from attrition.functions.dates import ISO_SHAPE, require_mdy
+from attrition.functions.dates import ISO_SHAPE
 from attrition.functions.text import blank_to_null, starts_with_ci, strip_trailing, trim_spaces
 from attrition.operators import cleaning as C
 from attrition.operators.numbering import deduplicate
@@ -70,16 +70,19 @@ def clean_until(raw: DataFrame, last_step: int) -> DataFrame:
     return df
 
 
-# Steps that apply to rows whose date is already a calendar day and whose
-# duplicates were removed upstream (a feed keyed by event): 2-4 and 6-9.
-TYPED_STAGES = ("trimmed", "industry_canon", "country_canon", "blanks_nulled", "filled", "pruned", "patched")
+def standardize_typed(rows: DataFrame) -> DataFrame:
+    """Steps 2-4 and 6, which look at one row at a time, over rows whose date is already a day."""
+    df = rows
+    for name in ("trimmed", "industry_canon", "country_canon", "blanks_nulled"):
+        df = _STEPS[name](df)
+    return df
 
 
-def clean_typed(rows: DataFrame) -> DataFrame:
-    """Standardize, fill and prune rows that already carry a typed date; extra columns ride along."""
+def complete_typed(rows: DataFrame) -> DataFrame:
+    """Steps 7-9 over standardized rows: fill industries from peers, drop measureless rows, patch."""
     df = rows
-    for stage_name in TYPED_STAGES:
-        df = _STEPS[stage_name](df)
+    for name in ("filled", "pruned", "patched"):
+        df = _STEPS[name](df)
     return df
 
 
@@ -115,7 +118,8 @@ def cleaning_audit(raw: DataFrame) -> DataFrame:
     x = x.withColumn("_c4", _changed(F.col("country"), cty4)).withColumn("country", cty4)
     x = x.withColumn(
         "_c5", (F.col("date").isNotNull() & ~F.col("date").rlike(ISO_SHAPE)).cast("long")
-    ).withColumn("date", require_mdy("date"))
+    )
+    x = C.parse_dates(x, "date")
     x = x.withColumn("_c6", _changed(F.col("industry"), blank_to_null("industry"))).withColumn(
         "industry", blank_to_null("industry")
     )

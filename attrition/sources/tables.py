@@ -11,6 +11,8 @@ into the folder they read from.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -24,6 +26,7 @@ from pyspark.sql.types import (
 )
 
 from attrition.session import fresh_location
+from attrition.sources.files import qualified
 
 # The nine columns of a layoff event, in their declared order.
 EVENT_COLUMNS = (
@@ -129,11 +132,15 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
 
 
 def write_table(df: DataFrame, location: str, mode: str = "errorifexists") -> DataFrame:
-    """Write ``df`` as Parquet at ``location`` and return the stored table."""
-    sources = set(df.inputFiles())
-    target = location.rstrip("/")
-    if any(s.startswith(target + "/") or s == target for s in sources):
-        raise ValueError(f"refusing to write {location}: it is an input of the same job")
+    """Write ``df`` as Parquet at ``location`` and return the stored table.
+
+    Overwriting a folder that ``df`` reads from is refused.
+    """
+    if mode == "overwrite":
+        target = qualified(df.sparkSession, location)
+        files = (qualified(df.sparkSession, unquote(f)) for f in df.inputFiles())
+        if any(f == target or f.startswith(target + "/") for f in files):
+            raise ValueError(f"refusing to write {location}: it is an input of the same job")
     df.write.mode(mode).parquet(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 

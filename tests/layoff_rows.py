@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+import os
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
