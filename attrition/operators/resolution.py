@@ -5,18 +5,21 @@ Two spellings are linked when they share a key:
 * their *core*: the name folded (case and accents), punctuation and every
   kind of space collapsed to one space, trailing legal-form words removed,
   so 'Acme, Inc.', 'ACME Inc' and 'Acmé' share 'acme';
-* for cores of at least :data:`MIN_FUZZY_LENGTH` characters, one of their
+* for cores of at least ``fuzzy_length`` characters, one of their
   one-character deletions, so cores one typo apart ('qorvanta', 'qorvant a',
   'qorvamta') share a key.
 
-Clusters are the connected components of the spelling-key graph, found by
-repeated linking until stable: every spelling starts with its own core as
-label, each key takes the smallest label among its spellings, each spelling
-takes the smallest label among its keys, and the rounds repeat until no
-label changes.  Each round is two hash aggregations over (spelling, key)
-pairs; a key shared by very many spellings is reduced map-side, and no pairs
-of spellings are ever formed.  The labels are stored after every round so
-the plan stays short however many rounds the graph needs.
+A name without a letter or digit has itself, folded, as its core and links
+through nothing else.
+
+Clusters are the connected components of the graph of distinct cores and
+shared keys, found by repeated linking until stable.  Keys that only one core
+has are dropped first; most cores then have none left and are done.  In each
+round every key takes the smallest label among its cores, every core the
+smallest among its keys, and every label is replaced by its own label, which
+halves long chains.  A key shared by very many cores is reduced map-side, and
+no pairs are ever formed.  Labels are stored after every round, so the plan
+stays short however many rounds the graph needs.
 """
 
 from __future__ import annotations
@@ -33,63 +36,61 @@ LEGAL_FORMS = (
     "plc", "gmbh", "ag", "sa", "sas", "srl", "spa", "bv", "nv", "ab", "as", "oy", "pty",
 )
 
-# Shortest core that also links by one-character deletions.
-MIN_FUZZY_LENGTH = 6
+# Shortest core that by default also links by one-character deletions; in shorter ones a letter tells names apart.
+FUZZY_LENGTH = 6
 
 
 def name_core(c: Column | str) -> Column:
-    """Folded name without punctuation, with single spaces and no trailing legal-form words."""
+    """Folded name without punctuation, with single spaces and no trailing legal-form words.
+
+    A name of punctuation or spaces alone stays as it is.
+    """
     text = F.regexp_replace(ci(c), r"[^\p{L}\p{N}]+", " ")
     text = F.trim(text)
     forms = "|".join(LEGAL_FORMS)
-    return F.trim(F.regexp_replace(text, rf"( ({forms}))+$", ""))
+    return F.when(F.length(text) > 0, F.trim(F.regexp_replace(text, rf"( ({forms}))+$", ""))).otherwise(ci(c))
 
 
 def link_keys(core: Column) -> Column:
-    """Keys a spelling links through: its core, and its one-character deletions when long enough."""
-    n = F.length(core)
+    """The core and its one-character deletions: two cores one typo apart share one of them."""
     deletions = F.transform(
-        F.sequence(F.lit(1), n),
-        lambda i: F.concat(F.lit("d:"), F.substr(core, F.lit(1), i - 1), F.substr(core, i + 1)),
+        F.sequence(F.lit(1), F.length(core)),
+        lambda i: F.concat(F.substr(core, F.lit(1), i - 1), F.substr(core, i + 1)),
     )
-    own = F.array(F.concat(F.lit("c:"), core), F.concat(F.lit("d:"), core))
-    return F.when(n >= MIN_FUZZY_LENGTH, F.concat(own, deletions)).otherwise(F.array(F.concat(F.lit("c:"), core)))
-
-
-def resolve_names(df: DataFrame, name: str = "company", max_rounds: int = 100) -> DataFrame:
+    return F.array_distinct(F.concat(F.array(core), deletions))
+
+
+def link_cores(cores: DataFrame, fuzzy_length: int) -> DataFrame:
+    """``core`` and ``label`` of every core that shares a key with another; equal labels, one cluster."""
+    fuzzy = cores.filter((F.length("core") >= fuzzy_length) & F.col("core").rlike(r"[\p{L}\p{N}]"))
+    keys = fuzzy.select("core", F.explode(link_keys(F.col("core"))).alias("key"))
+    shared = keys.groupBy("key").agg(F.min("core").alias("_low"), F.max("core").alias("_high")).filter("_low != _high")
+    edges = materialize(keys.join(shared.select("key"), "key"), "name_links")
+    labels = materialize(edges.select("core", F.col("core").alias("label")).distinct(), "name_labels")
+    while True:
+        per_key = edges.join(labels, "core").groupBy("key").agg(F.min("label").alias("label"))
+        lower = edges.join(per_key, "key").groupBy("core").agg(F.min("label").alias("label"))
+        jump = lower.select(F.col("core").alias("label"), F.col("label").alias("_next"))
+        new = materialize(lower.join(jump, "label").select("core", F.col("_next").alias("label")), "name_labels")
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "core").filter("label != _old")
+        if changed.isEmpty():
+            return new
+        labels = new
+
+
+def resolve_names(df: DataFrame, name: str = "company", fuzzy_length: int = FUZZY_LENGTH) -> DataFrame:
     """One row per distinct non-NULL spelling, with the cluster it belongs to.
 
     Columns: spelling, rows (rows carrying it), cluster (the cluster's most
-    frequent spelling), cluster_spellings, cluster_rows, core.  Raises if the labels have not settled after ``max_rounds``
-    rounds (a round is needed per step of the longest chain of links).
+    frequent spelling), cluster_spellings, cluster_rows, core.  Cores shorter
+    than ``fuzzy_length`` only link when equal.
     """
     spellings = df.filter(F.col(name).isNotNull()).groupBy(F.col(name).alias("spelling")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    cored = spellings.withColumn("core", name_core("spelling")).filter(F.length("core") > 0)
-    edges = materialize(
-        cored.select("spelling", F.explode(F.array_distinct(link_keys(F.col("core")))).alias("key")), "name_links"
-    )
-    labels = materialize(cored.select("spelling", F.col("core").alias("label")), "name_labels")
-
-    for _ in range(max_rounds):
-        key_label = edges.join(labels, "spelling").groupBy("key").agg(F.min("label").alias("label"))
-        relabelled = edges.join(key_label, "key").groupBy("spelling").agg(F.min("label").alias("label"))
-        new_labels = materialize(relabelled, "name_labels")
-        changed = (
-            new_labels.alias("n")
-            .join(labels.alias("o"), "spelling")
-            .filter(F.col("n.label") != F.col("o.label"))
-            .limit(1)
-            .count()
-        )
-        labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"name clusters did not settle within {max_rounds} rounds")
-
-    clusters = labels.join(cored, "spelling")
+    cored = materialize(spellings.withColumn("core", name_core("spelling")), "name_cores")
+    labels = link_cores(cored.select("core").distinct(), fuzzy_length)
+    clusters = cored.join(labels, "core", "left").withColumn("label", F.coalesce("label", "core"))
     # The cluster is named by its most frequent spelling, the smallest in binary order on ties.
     per_cluster = clusters.groupBy("label").agg(
         F.min(F.struct((-F.col("rows")).alias("r"), F.col("spelling").alias("s")))["s"].alias("cluster"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import regex
 
 from attrition.functions.text import fold_text
-from attrition.operators.resolution import LEGAL_FORMS, MIN_FUZZY_LENGTH, resolve_names
+from attrition.operators.resolution import LEGAL_FORMS, FUZZY_LENGTH, resolve_names
 from layoff_rows import layoffs_frame
 
 # Made-up company spellings: case, accents, punctuation, spacing, legal forms, typos and look-alikes.
@@ -14,16 +14,17 @@ NAMES = [
     "Qorvanta Group", "Qorvamta Group", "QORVANTA  GROUP LLC", "Qorvanta Grp",
     "Norvik Robotics", "Norvik-Robotics", "Norvik Robotic", "Norvik Robotics GmbH",
     "Solo", "Sola", "Bally's", "Ballys", "Oy Hammas Oy", "Oy Hammas",
+    "!!!", " ", "", "Chain00000", "Chain00001", "Chain00011", "Chain00111", "Chain01111", "Chain11111",
 ]
 
 
 def core(name: str) -> str:
     text = regex.sub(r"[^\p{L}\p{N}]+", " ", fold_text(name)).strip()
-    return regex.sub(r"( (" + "|".join(LEGAL_FORMS) + r"))+$", "", text).strip()
+    return regex.sub(r"( (" + "|".join(LEGAL_FORMS) + r"))+$", "", text).strip() or fold_text(name)
 
 
 def keys(c: str) -> set[str]:
-    if len(c) < MIN_FUZZY_LENGTH:
+    if len(c) < FUZZY_LENGTH:
         return {"c:" + c}
     return {"c:" + c, "d:" + c} | {"d:" + c[:i] + c[i + 1:] for i in range(len(c))}
 
@@ -71,7 +72,7 @@ def test_cluster_totals_add_up_per_cluster(spark, data_root):
     mapping = {r.spelling: r.cluster for r in resolve_names(clean_layoffs_frame(spark, folder)).collect()}
     rows, totals, spellings = defaultdict(int), defaultdict(lambda: None), defaultdict(set)
     for r in clean:
-        if r.company is None or r.company not in mapping:
+        if r.company is None:
             continue
         c = mapping[r.company]
         rows[c] += 1
