@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from attrition.functions.dates import parse_mdy
+from attrition.functions.dates import names_no_day, parse_mdy
 from attrition.sources.tables import EVENT_COLUMNS
 
 BAD_DATE = "bad_date"
@@ -41,8 +41,7 @@ def distinct_deliveries(feed: DataFrame, columns: list[str] | None = None) -> Da
 
 def date_is_bad(c: Column | str = "date") -> Column:
     """True for non-NULL date text that is not a valid month/day/year date."""
-    text = F.col(c) if isinstance(c, str) else c
-    return text.isNotNull() & parse_mdy(text).isNull()
+    return names_no_day(c)
 
 
 def valid_deliveries(deliveries: DataFrame) -> DataFrame:

@@ -15,26 +15,23 @@ from pyspark.sql import functions as F
 
 from attrition.functions.text import ci, trim_spaces
 from attrition.operators import feed as fd
-from attrition.plans.clean import clean_typed
+from attrition.plans.clean import complete_typed, standardize_typed
 from attrition.session import fresh_location
 from attrition.sources.tables import (
     EVENT_COLUMNS,
     read_feed,
-    read_layoffs,
     table_path,
     write_table,
 )
 from attrition.sources.snapshot import LayoffSnapshot
 from attrition.streaming.feed_stream import (
     BUCKET,
-    VALID_FEED_SCHEMA,
+    current_latest,
     current_partials,
     maintain_latest,
     run_distinct_deliveries,
 )
 
-CLEAN = "clean"
-
 _NINE = ", ".join(f'"{c}"' if c == "date" else c for c in EVENT_COLUMNS)
 _VALID_DATE = (
     "(regexp_full_match(\"date\", '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
@@ -109,19 +106,18 @@ LATEST_EVENT_VERSIONS_SQL = (
 
 def feed_batch_events(feed: DataFrame) -> DataFrame:
     """The nine event columns of the latest valid delivery of each event in a feed batch, date as text."""
-    valid_ids = fd.valid_deliveries(fd.distinct_deliveries(feed)).select("feed_id")
-    kept = fd.latest_versions(fd.distinct_deliveries(feed).join(valid_ids, "feed_id", "left_semi"))
-    return kept.select(*EVENT_COLUMNS)
+    readable = fd.distinct_deliveries(feed).filter(~fd.date_is_bad("date"))
+    return fd.latest_versions(readable).select(*EVENT_COLUMNS)
 
 
 def clean_feed_batch_to_layoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """A layoffs snapshot holding the raw rows plus the batch's latest valid event rows.
 
-    The snapshot is created from the layoffs table, then the feed batch is
-    appended under its content id; appending the same batch again adds
-    nothing, and existing rows are never rewritten.
+    The snapshot starts with the layoffs table where it lies, and only the
+    feed batch is written, under its content id; appending the same batch
+    again adds nothing.
     """
-    snapshot = LayoffSnapshot.create(spark, read_layoffs(spark, data_dir), fresh_location(spark, "layoffs_snapshot"))
+    snapshot = LayoffSnapshot.over(spark, table_path(data_dir, "layoffs"), fresh_location(spark, "layoffs_snapshot"))
     snapshot.append_batch(feed_batch_events(read_feed(spark, data_dir)))
     return snapshot.read()
 
@@ -136,19 +132,14 @@ CLEAN_FEED_BATCH_TO_LAYOFFS_SQL = (
 # --- cleaning the feed ------------------------------------------------------
 
 
-def clean_events(latest: DataFrame) -> DataFrame:
-    """The clean-table steps 2-9 over latest valid event versions, keyed by ``event_ref``."""
-    rows = latest.select("event_ref", "received_at", *EVENT_COLUMNS)
-    return clean_typed(rows)
-
-
 def incremental_clean_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a clean event table current from the feed, batch by batch, restartable; return the final table.
 
     The stream's checkpoint and commit log live under a new folder in the
     workspace; running again over the same folders resumes where it stopped.
     """
-    return run_incremental_clean(spark, table_path(data_dir, "layoff_feed"), fresh_location(spark, "feed_clean"))
+    clean = run_incremental_clean(spark, table_path(data_dir, "layoff_feed"), fresh_location(spark, "feed_events"))
+    return write_table(clean, fresh_location(spark, "feed_clean"))
 
 
 def run_incremental_clean(
@@ -156,11 +147,11 @@ def run_incremental_clean(
 ) -> DataFrame:
     """Run (or resume) the incremental clean of the feed at ``feed_path`` with state under ``root``.
 
-    Each batch is upserted by event into the bucketed latest-version table,
-    and the clean rows are rewritten only for the company buckets holding an
-    event the batch changed: the peer fill looks at every event of a company,
-    and all spellings of a company (trimmed, ignoring case and accents) fall
-    in one bucket.
+    Deliveries are standardized one by one and upserted by event into a table
+    bucketed by event, so a batch rewrites only the buckets of its own events
+    and a company's events are spread over all of them.  What depends on other
+    events, the industry fill, is resolved when the table is read: a company
+    that learns its industry changes none of its stored events.
     """
     tables = maintain_latest(
         spark,
@@ -168,19 +159,9 @@ def run_incremental_clean(
         root,
         f"{root}/_checkpoint",
         max_files_per_trigger=max_files_per_trigger,
-        grouped={CLEAN: (company_group_key, clean_bucket)},
+        prepare=standardize_typed,
     )
-    return current_partials(tables, CLEAN, clean_bucket).drop(BUCKET)
-
-
-def company_group_key(df: DataFrame):
-    """The company as the peer fill compares it: trimmed, ignoring case and accents."""
-    return ci(trim_spaces("company"))
-
-
-def clean_bucket(members: DataFrame) -> DataFrame:
-    """Clean rows of one or more company buckets, keeping the bucket column for storage."""
-    return clean_typed(members.select(BUCKET, "event_ref", "received_at", *EVENT_COLUMNS))
+    return complete_typed(current_latest(tables).select("event_ref", "received_at", *EVENT_COLUMNS))
 
 
 def _clean_steps_sql(src: str) -> str:

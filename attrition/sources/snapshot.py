@@ -1,22 +1,22 @@
 """An append-only layoffs snapshot that feed batches land in, once each.
 
-The snapshot is a Parquet folder partitioned by ``batch``: the rows it was
-created from sit under ``batch=base``, and every appended batch under
-``batch=<content id>``, where the id is computed from the batch's rows
-(row count and an order-independent sum of row hashes).  Appending writes a
-new partition folder and never touches existing files, so earlier rows are
-never rewritten; appending a batch whose folder is already committed does
-nothing, so a repeated run with the same batch adds no rows.
+The snapshot is a list of Parquet locations kept in a small log: first the
+layoffs table, read where it lies, then one folder per landed batch.  A batch
+is named by its content (row count and an order-independent sum of row
+hashes), and its folder is logged only when fully written.  So existing rows
+are never copied or rewritten, landing a batch again adds nothing, and an
+append that stopped half way is invisible and can simply be run again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from attrition.sources.files import exists
-from attrition.sources.tables import LAYOFFS_SCHEMA, conform
+from attrition.sources.tables import LAYOFFS_SCHEMA, conform, read_declared
 
 BASE = "base"
 
@@ -29,40 +29,43 @@ def content_id(df: DataFrame) -> str:
 
 
 class LayoffSnapshot:
-    """A layoffs table at ``location`` that grows by whole, idempotent batch appends."""
+    """A layoffs table recorded at ``location`` that grows by whole, idempotent batch appends."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location.rstrip("/")
+        self.log_path = f"{self.location}/_batches"
 
     @classmethod
-    def create(cls, spark: SparkSession, rows: DataFrame, location: str) -> LayoffSnapshot:
-        """A new snapshot at ``location`` (which must not exist) holding ``rows``."""
+    def over(cls, spark: SparkSession, table: str, location: str) -> LayoffSnapshot:
+        """A new snapshot at ``location`` that starts with the layoffs table stored at ``table``."""
+        read_declared(spark, table, LAYOFFS_SCHEMA)
         snap = cls(spark, location)
-        conform(rows, LAYOFFS_SCHEMA).write.mode("errorifexists").parquet(snap._batch_path(BASE))
+        snap._record(BASE, table)
         return snap
 
-    def _batch_path(self, batch: str) -> str:
-        return f"{self.location}/batch={batch}"
+    def _record(self, batch: str, path: str) -> None:
+        # One row in one file: the entry appears whole or not at all.
+        entry = self.spark.createDataFrame([(batch, path)], "batch string, path string")
+        entry.coalesce(1).write.mode("append").parquet(self.log_path)
 
-    def append_batch(self, rows: DataFrame, batch: str | None = None) -> str:
-        """Land ``rows`` (nine event columns, by position) once; return the batch id used.
+    def landed(self) -> dict[str, str]:
+        """Location of every landed batch; if two runs landed the same one, a single location counts."""
+        if not exists(self.spark, self.log_path):
+            return {}
+        log = self.spark.read.schema("batch string, path string").parquet(self.log_path)
+        return {r["batch"]: r["path"] for r in log.groupBy("batch").agg(F.min("path").alias("path")).collect()}
 
-        A committed batch with the same id is left as it is.  A folder left
-        by a stopped attempt (no ``_SUCCESS`` marker) is reported rather than
-        overwritten.
-        """
+    def append_batch(self, rows: DataFrame, batch: str | None = None) -> str:
+        """Land ``rows`` (nine event columns, by position) once; return the batch id used."""
         typed = conform(rows, LAYOFFS_SCHEMA)
         batch = batch or content_id(typed)
-        path = self._batch_path(batch)
-        if exists(self.spark, f"{path}/_SUCCESS"):
-            return batch
-        if exists(self.spark, path):
-            raise RuntimeError(f"{path} holds an unfinished append; remove it before landing the batch again")
-        typed.write.mode("errorifexists").parquet(path)
+        if batch not in self.landed():
+            path = f"{self.location}/batch-{uuid.uuid4().hex}"
+            typed.write.parquet(path)
+            self._record(batch, path)
         return batch
 
     def read(self) -> DataFrame:
         """Every row of every landed batch, with the nine layoffs columns."""
-        schema = StructType(LAYOFFS_SCHEMA.fields + [StructField("batch", StringType(), True)])
-        return self.spark.read.schema(schema).parquet(self.location).select(*LAYOFFS_SCHEMA.names)
+        return self.spark.read.schema(LAYOFFS_SCHEMA).parquet(*self.landed().values())

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from attrition.operators import feed as fd
 from attrition.plans import feed_jobs as fj
 from attrition.sources.snapshot import LayoffSnapshot
 from attrition.sources.tables import read_feed, read_layoffs
-from attrition.streaming.feed_stream import run_distinct_deliveries
+from attrition.streaming.feed_stream import LATEST, maintain_latest, run_distinct_deliveries
 from layoff_rows import bag
 
 
@@ -49,7 +50,7 @@ def test_upsert_in_batches_equals_one_pass(spark, data_root):
 
 def test_landing_a_batch_twice_adds_nothing(spark, data_root, scratch_dir):
     folder = f"{data_root}/sf0.001"
-    snap = LayoffSnapshot.create(spark, read_layoffs(spark, folder), f"{scratch_dir}/snapshot")
+    snap = LayoffSnapshot.over(spark, f"{folder}/layoffs.parquet", f"{scratch_dir}/snapshot")
     batch = fj.feed_batch_events(read_feed(spark, folder))
     first = snap.append_batch(batch)
     n = snap.read().count()
@@ -78,9 +79,10 @@ def test_distinct_delivery_stream_restarts_without_duplicates(spark, data_root,
     scale = "sf0.001"
     files = split_feed_into_files(spark, data_root, scale, f"{scratch_dir}/incoming", pieces=3)
     landing, out, ck = f"{scratch_dir}/landing", f"{scratch_dir}/out", f"{scratch_dir}/ck"
-    spark.read.parquet(files[0]).write.mode("append").parquet(landing)
+    # The newest deliveries come first; the older ones, weeks behind them, must not be lost.
+    spark.read.parquet(files[-1]).write.mode("append").parquet(landing)
     run_distinct_deliveries(spark, landing, out, ck)
-    for f in files[1:]:
+    for f in files[:-1]:
         spark.read.parquet(f).write.mode("append").parquet(landing)
     got = run_distinct_deliveries(spark, landing, out, ck)
     want = duckdb.sql(f"SELECT DISTINCT * FROM '{data_root}/{scale}/layoff_feed.parquet'").fetchall()
@@ -95,10 +97,6 @@ def test_stream_totals_match_latest_versions(spark, data_root):
 
 
 def test_a_batch_rewrites_only_the_buckets_it_touches(spark, data_root, scratch_dir):
-    import pytest
-
-    from attrition.streaming.feed_stream import LATEST, maintain_latest
-
     files = split_feed_into_files(spark, data_root, "sf0.001", f"{scratch_dir}/incoming", pieces=2)
     landing, root = f"{scratch_dir}/landing", f"{scratch_dir}/state"
     spark.read.parquet(files[0]).write.mode("append").parquet(landing)
@@ -114,3 +112,19 @@ def test_a_batch_rewrites_only_the_buckets_it_touches(spark, data_root, scratch_
     assert tables.bucket_count() == 32
     with pytest.raises(ValueError):
         maintain_latest(spark, landing, root, f"{root}/_checkpoint", buckets=16)
+
+
+def test_a_lost_checkpoint_is_reported(spark, data_root, scratch_dir):
+    feed, root = f"{data_root}/sf0.001/layoff_feed.parquet", f"{scratch_dir}/state"
+    fj.run_incremental_clean(spark, feed, root)
+    with pytest.raises(ValueError, match="checkpoint"):
+        maintain_latest(spark, feed, root, f"{scratch_dir}/another_checkpoint")
+
+
+def test_landing_survives_a_stopped_append(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.001"
+    snap = LayoffSnapshot.over(spark, f"{folder}/layoffs.parquet", f"{scratch_dir}/snapshot")
+    batch = read_layoffs(spark, folder).limit(5)
+    batch.write.parquet(f"{scratch_dir}/snapshot/batch-stopped")  # written, but never recorded
+    snap.append_batch(batch, "five")
+    assert snap.read().count() == read_layoffs(spark, folder).count() + 5
