@@ -2,7 +2,8 @@
 
 All shingles have one global order, rare ones first.  Two sets that are similar enough
 must share a shingle among the first few of both, so only these *prefixes* are matched.
-For the pairs that remain, the order is cut into fragments: each fragment counts its part
+Pairs whose bit marks differ too much for similar sets are dropped at once.  For those
+that remain, the order is cut into fragments: each fragment counts its part
 of the overlap on its own, and the parts are summed per pair.
 
 Documents with equal sets are one node.  Large groups of near copies are not expanded into
@@ -28,6 +29,7 @@ FRAGMENTS = 16
 """Parts of the global order that count overlaps separately."""
 
 _SLOTS = 1 << 16
+_MARK_LONGS = 4
 
 
 def shingle_sets(texts: pa.Array, words: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -47,6 +49,13 @@ def _node(shingles: np.ndarray) -> int:
     return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).astype(np.int64))
 
 
+def _mark(shingles: np.ndarray) -> list[int]:
+    """256 bits, each the parity of the shingles that fall on it: two sets differ in at least as many shingles as bits."""
+    bits = 64 * _MARK_LONGS
+    odd = np.bincount((shingles % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(48)).astype(np.int64)
 
@@ -64,13 +73,15 @@ def _counts(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 
 
 def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, text) -> (id, n, node)."""
+    """(id, text) -> (id, n, node, mark)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [(len(s), _node(s) if len(s) else None) for _, s in shingle_sets(batch.column("text"), words)]
-            n, node = zip(*sets, strict=True) if sets else ((), ())
-            yield pa.record_batch({"id": batch.column("id"), "n": pa.array(n, pa.int64()), "node": pa.array(node, pa.int64())})
+            sets = [(len(s), _node(s) if len(s) else None, _mark(s)) for _, s in shingle_sets(batch.column("text"), words)]
+            n, node, mark = zip(*sets, strict=True) if sets else ((), (), ())
+            yield pa.record_batch(
+                {"id": batch.column("id"), "n": pa.array(n, pa.int64()), "node": pa.array(node, pa.int64()), "mark": pa.array(mark, pa.list_(pa.int64()))}
+            )
 
     return run
 
@@ -143,6 +154,12 @@ def _possible(place: Column, other: Column, percent: int) -> Column:
     return ((100 + percent) * most >= percent * (size + other_size)) & (100 * F.least(size, other_size) >= percent * F.greatest(size, other_size))
 
 
+def _near(mark: str, other: str, sizes: Column, percent: int) -> Column:
+    """Whether two sets, by the bits in which their marks differ, can still be similar."""
+    differing = sum(F.bit_count(F.col(mark)[i].bitwiseXOR(F.col(other)[i])) for i in range(_MARK_LONGS))
+    return (100 + percent) * differing <= (100 - percent) * sizes
+
+
 def _similar(pairs: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b, sizes) whose overlap, summed over all fragments, is large enough."""
     left = pairs.join(parts.withColumnsRenamed({"node": "a", "part": "part_a"}), "a")
@@ -174,8 +191,9 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str
         .filter("total > 1")
         .select("shingle", "node", "place", F.coalesce("hub", "first.node").alias("hub"), F.coalesce("hub_place", "first.place").alias("hub_place"))
     )
-    sets = stored(rows.mapInArrow(_sets(words), "id long, n long, node long"))
-    nodes = sets.filter("node is not null").groupBy("node").agg(F.min("id").alias("least"))
+    sets = stored(rows.mapInArrow(_sets(words), "id long, n long, node long, mark array<long>"))
+    nodes = sets.filter("node is not null").groupBy("node").agg(F.min("id").alias("least"), F.first("mark").alias("mark"))
+    marks = nodes.select("node", "mark")
 
     def pairs(found: DataFrame, other: str) -> DataFrame:
         sizes = F.shiftright("place", 32) + F.shiftright(f"{other}_place", 32)
@@ -186,19 +204,24 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str
         parts = rows.join(asked, "id").select("node", "text").mapInArrow(_fragments(words), "node long, fragment int, part array<long>")
         return stored(_similar(found, stored(parts.dropDuplicates(["node", "fragment"])), percent))
 
-    to_hubs = stored(pairs(entries.filter((F.col("node") != F.col("hub")) & _possible(F.col("place"), F.col("hub_place"), percent)), "hub"))
+    candidates = pairs(entries.filter((F.col("node") != F.col("hub")) & _possible(F.col("place"), F.col("hub_place"), percent)), "hub")
+    marked = candidates.join(marks.toDF("a", "mark_a"), "a").join(marks.toDF("b", "mark_b"), "b")
+    to_hubs = stored(marked.filter(_near("mark_a", "mark_b", F.col("sizes"), percent)).select("a", "b", "sizes"))
     links = similar(to_hubs)
 
     # Members of a shingle's group that the hubs have not joined are compared with the rest of it.
     joined = connected_components(links)
     placed = entries.select("shingle", "node", "place").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     split = placed.groupBy("shingle").agg(F.min("component").alias("main"), F.max("component").alias("last")).filter("main != last").drop("last")
-    others = placed.select("shingle", F.col("node").alias("other"), F.col("place").alias("other_place"), F.col("component").alias("other_component"))
+    apart_yet = placed.join(split, "shingle").join(marks, "node").select("shingle", "node", "place", "component", "mark", "main")
+    others = apart_yet.drop("main").toDF("shingle", "other", "other_place", "other_component", "other_mark")
+    sizes = F.shiftright("place", 32) + F.shiftright("other_place", 32)
     apart = (F.col("component") != F.col("main")) & (F.col("component") != F.col("other_component"))
-    late = placed.join(split, "shingle").join(others, "shingle").filter(apart & _possible(F.col("place"), F.col("other_place"), percent))
+    possible = _possible(F.col("place"), F.col("other_place"), percent) & _near("mark", "other_mark", sizes, percent)
+    late = apart_yet.join(others, "shingle").filter(apart & possible)
     links = links.unionByName(similar(stored(pairs(late, "other").join(to_hubs, ["a", "b"], "left_anti"))))
 
-    ids = nodes.filter("least is not null")
+    ids = nodes.filter("least is not null").select("node", "least")
     edges = links.join(ids.toDF("a", "x"), "a").join(ids.toDF("b", "y"), "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
     components = connected_components(edges)
     settled = nodes.join(components.withColumnRenamed("node", "least"), "least", "left").select("node", F.coalesce("component", "least").alias("component"))
