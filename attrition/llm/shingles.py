@@ -28,7 +28,10 @@ from attrition.llm.storage import stored
 FRAGMENTS = 16
 """Parts of the global order that count overlaps separately."""
 
-_SLOTS = 1 << 16
+COUNT_BITS = 22
+"""Shingles are counted by so many leading bits of their hash.  The counts only order the shingles, so any number is exact."""
+
+_BLOCK = 1 << 12
 _MARK_LONGS = 4
 
 
@@ -57,21 +60,47 @@ def _mark(shingles: np.ndarray) -> list[int]:
 
 
 def _slots(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(48)).astype(np.int64)
+    return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+
+
+def _count_blocks(counts: np.ndarray, kind: pa.DataType) -> pa.RecordBatch:
+    """The blocks of counts that are not all zero, as (block, n)."""
+    used = np.flatnonzero(counts.any(axis=1))
+    offsets = np.arange(len(used) + 1, dtype=np.int32) * _BLOCK
+    return pa.record_batch({"block": used, "n": pa.ListArray.from_arrays(offsets, pa.array(counts[used].ravel(), kind))})
 
 
 def _counts(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """(text) -> (block, n): how many shingles fall on each slot of a block."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_SLOTS, dtype=np.int64)
+        counts = np.zeros(1 << COUNT_BITS, dtype=np.int32)
         for batch in batches:
             for _, shingles in shingle_sets(batch.column("text"), words):
                 np.add.at(counts, _slots(shingles), 1)
-        used = np.flatnonzero(counts)
-        yield pa.record_batch({"slot": used, "n": counts[used]})
+        yield _count_blocks(counts.reshape(-1, _BLOCK), pa.int32())
 
     return run
 
 
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Adds up the counts of equal blocks."""
+    counts = np.zeros(((1 << COUNT_BITS) // _BLOCK, _BLOCK), dtype=np.int64)
+    for batch in batches:
+        np.add.at(counts, batch.column("block").to_numpy(), batch.column("n").flatten().to_numpy().reshape(-1, _BLOCK))
+    yield _count_blocks(counts, pa.int64())
+
+
+def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
+    """Shingles per slot over all texts; its size does not depend on theirs."""
+    parts = texts.mapInArrow(_counts(words), "block long, n array<int>").repartition("block")
+    found = parts.mapInArrow(_summed, "block long, n array<long>").toArrow().combine_chunks()
+    counts = np.zeros(((1 << COUNT_BITS) // _BLOCK, _BLOCK), dtype=np.int64)
+    for batch in found.to_batches():
+        np.add.at(counts, batch.column("block").to_numpy(), batch.column("n").flatten().to_numpy().reshape(-1, _BLOCK))
+    return counts.ravel()
+
+
 def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(id, text) -> (id, n, node, mark)."""
 
@@ -179,9 +208,7 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = rows.select("text")
-    counts = np.zeros(_SLOTS, dtype=np.int64)
-    counted = texts.mapInArrow(_counts(words), "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
-    counts[np.asarray(counted.column("slot"))] = np.asarray(counted.column("n"))
+    counts = _shingle_counts(texts, words)
 
     group = Window.partitionBy("shingle", "hub")
     first = F.min(F.struct(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)), "node", "place")).over(group)
