@@ -12,7 +12,7 @@ Beside each job is its reference SQL (DuckDB dialect over a view named
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.functions.dates import (
@@ -65,9 +65,13 @@ MAX_MEASURES_SQL = with_clean_sql(
 )
 
 
+def event_dates(clean: DataFrame) -> DataFrame:
+    return value_range(clean, "date", "min_date", "max_date")
+
+
 def date_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earliest and latest event date among clean events."""
-    return value_range(clean_layoffs_frame(spark, data_dir), "date", "min_date", "max_date")
+    return event_dates(clean_layoffs_frame(spark, data_dir))
 
 
 DATE_RANGE_SQL = with_clean_sql('SELECT min("date") AS min_date, max("date") AS max_date FROM clean')
@@ -189,28 +193,41 @@ def total_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
 TOTAL_BY_LOCATION_SQL = _total_sql("min(location) AS location", _ci_sql("location"))
 
 
+def _period_total(clean: DataFrame, name: str, period: Column) -> DataFrame:
+    return largest_first(total_by(clean, [(name, period)]), TOTAL, name)
+
+
+def day_totals(clean: DataFrame) -> DataFrame:
+    return _period_total(clean, "date", F.col("date"))
+
+
 def total_by_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """People laid off per event day, largest first."""
-    totals = total_by(clean_layoffs_frame(spark, data_dir), [("date", "date")])
-    return largest_first(totals, TOTAL, "date")
+    return day_totals(clean_layoffs_frame(spark, data_dir))
 
 
 TOTAL_BY_DATE_SQL = _total_sql('"date"', '"date"')
 
 
+def year_totals(clean: DataFrame) -> DataFrame:
+    return _period_total(clean, "year", F.year("date"))
+
+
 def total_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """People laid off per calendar year, largest first."""
-    totals = total_by(clean_layoffs_frame(spark, data_dir), [("year", F.year("date"))])
-    return largest_first(totals, TOTAL, "year")
+    return year_totals(clean_layoffs_frame(spark, data_dir))
 
 
 TOTAL_BY_YEAR_SQL = _total_sql('CAST(year("date") AS INTEGER) AS "year"', 'year("date")')
 
 
+def month_totals(clean: DataFrame) -> DataFrame:
+    return _period_total(clean, "month", F.month("date"))
+
+
 def total_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """People laid off per month of the year (1..12), all years pooled, largest first."""
-    totals = total_by(clean_layoffs_frame(spark, data_dir), [("month", F.month("date"))])
-    return largest_first(totals, TOTAL, "month")
+    return month_totals(clean_layoffs_frame(spark, data_dir))
 
 
 TOTAL_BY_MONTH_SQL = _total_sql('CAST(month("date") AS INTEGER) AS "month"', 'month("date")')
@@ -293,10 +310,13 @@ def company_year_totals(clean: DataFrame, total: str = TOTAL, year: str = "year"
     return total_by(clean, [("company", "company"), (year, F.year("date"))], text_keys=["company"], out=total)
 
 
+def company_years_by_name(clean: DataFrame) -> DataFrame:
+    return company_year_totals(clean).orderBy(ci("company").asc_nulls_first(), F.col("company").asc_nulls_first(), "year")
+
+
 def total_by_company_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per company and year, listed by company (ignoring case and accents, NULL first)."""
-    totals = company_year_totals(clean_layoffs_frame(spark, data_dir))
-    return totals.orderBy(ci("company").asc_nulls_first(), F.col("company").asc_nulls_first(), "year")
+    return company_years_by_name(clean_layoffs_frame(spark, data_dir))
 
 
 TOTAL_BY_COMPANY_YEAR_SQL = with_clean_sql(
@@ -306,10 +326,14 @@ TOTAL_BY_COMPANY_YEAR_SQL = with_clean_sql(
 )
 
 
+def company_years_by_total(clean: DataFrame) -> DataFrame:
+    totals = company_year_totals(clean, total="total")
+    return largest_first(totals, "total", ci("company").asc_nulls_first(), "company", "year")
+
+
 def total_by_company_year_desc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Company-year totals, largest single company-years first."""
-    totals = company_year_totals(clean_layoffs_frame(spark, data_dir), total="total")
-    return largest_first(totals, "total", ci("company").asc_nulls_first(), "company", "year")
+    return company_years_by_total(clean_layoffs_frame(spark, data_dir))
 
 
 TOTAL_BY_COMPANY_YEAR_DESC_SQL = with_clean_sql(
@@ -410,10 +434,13 @@ def top5_companies_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 TOP5_COMPANIES_PER_YEAR_SQL = _rank_sql("company", "WHERE ranking <= 5")
 
 
+def top_industries(clean: DataFrame, n: int = 5) -> DataFrame:
+    return top_dense_within(_yearly(clean, "industry"), ["years"], "total_laid_off", n)
+
+
 def top_industries_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per year, the industries with the five largest totals, ties kept."""
-    clean = clean_layoffs_frame(spark, data_dir)
-    return top_dense_within(_yearly(clean, "industry"), ["years"], "total_laid_off", 5)
+    return top_industries(clean_layoffs_frame(spark, data_dir), 5)
 
 
 TOP_INDUSTRIES_PER_YEAR_SQL = _rank_sql("industry", "WHERE ranking <= 5")
@@ -422,10 +449,13 @@ TOP_INDUSTRIES_PER_YEAR_SQL = _rank_sql("industry", "WHERE ranking <= 5")
 # --- calendar labels --------------------------------------------------------
 
 
+def years_and_months(clean: DataFrame) -> DataFrame:
+    return clean.select("date", F.year("date").alias("year"), F.month("date").alias("month"))
+
+
 def calendar_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar year and month number of each clean event date."""
-    clean = clean_layoffs_frame(spark, data_dir)
-    return clean.select("date", F.year("date").alias("year"), F.month("date").alias("month"))
+    return years_and_months(clean_layoffs_frame(spark, data_dir))
 
 
 CALENDAR_PARTS_SQL = with_clean_sql(
@@ -433,26 +463,32 @@ CALENDAR_PARTS_SQL = with_clean_sql(
 )
 
 
-def date_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Text calendar keys of each clean date: 'MM', 'yyyy-MM' and 'yyyy'."""
+def calendar_texts(clean: DataFrame) -> DataFrame:
     d = F.col("date")
-    return clean_layoffs_frame(spark, data_dir).select(
+    return clean.select(
         d, month_number(d).alias("month_number"), year_month(d).alias("year_month"), year_text(d).alias("year_text")
     )
 
 
+def date_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text calendar keys of each clean date: 'MM', 'yyyy-MM' and 'yyyy'."""
+    return calendar_texts(clean_layoffs_frame(spark, data_dir))
+
+
 DATE_SUBSTRINGS_SQL = with_clean_sql(
     "SELECT \"date\", strftime(\"date\", '%m') AS month_number, strftime(\"date\", '%Y-%m') AS year_month, "
     "strftime(\"date\", '%Y') AS year_text FROM clean"
 )
 
 
+def month_names_by_case(clean: DataFrame) -> DataFrame:
+    num = month_number("date")
+    return clean.select(num.alias("month_number"), month_name_by_case(num).alias("month_name"))
+
+
 def month_name_case(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month name by a CASE lookup; a missing date gives the placeholder '---'."""
-    num = month_number("date")
-    return clean_layoffs_frame(spark, data_dir).select(
-        num.alias("month_number"), month_name_by_case(num).alias("month_name")
-    )
+    return month_names_by_case(clean_layoffs_frame(spark, data_dir))
 
 
 MONTH_NAME_CASE_SQL = with_clean_sql(
@@ -460,12 +496,14 @@ MONTH_NAME_CASE_SQL = with_clean_sql(
 )
 
 
+def month_names_by_position(clean: DataFrame) -> DataFrame:
+    num = month_number("date")
+    return clean.select(num.alias("month_number"), month_name_by_position(num).alias("month_name"))
+
+
 def month_name_elt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month name by position in the list of twelve names; a missing date gives NULL."""
-    num = month_number("date")
-    return clean_layoffs_frame(spark, data_dir).select(
-        num.alias("month_number"), month_name_by_position(num).alias("month_name")
-    )
+    return month_names_by_position(clean_layoffs_frame(spark, data_dir))
 
 
 MONTH_NAME_ELT_SQL = with_clean_sql(
@@ -473,9 +511,13 @@ MONTH_NAME_ELT_SQL = with_clean_sql(
 )
 
 
+def month_labels(clean: DataFrame) -> DataFrame:
+    return clean.select("date", month_label("date").alias("month_year_name"))
+
+
 def month_year_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """A label such as 'March of 2022' for each clean event."""
-    return clean_layoffs_frame(spark, data_dir).select("date", month_label("date").alias("month_year_name"))
+    return month_labels(clean_layoffs_frame(spark, data_dir))
 
 
 MONTH_YEAR_LABEL_SQL = with_clean_sql(
@@ -548,30 +590,28 @@ COMPANY_TOTALS_SQL = with_clean_sql(
 
 def exploratory_script(clean: DataFrame) -> dict[str, DataFrame]:
     """Every query of the exploratory script, in script order, over one clean table."""
-    num = month_number("date")
     return {
+        "all_rows": clean,
         "max_measures": largest_measures(clean),
         "brazil_germany_filter": spot_check_groups(clean),
         "full_layoffs_by_funds": by_funds(all_staff_events(clean)),
         "total_by_company": _text_total(clean, "company"),
-        "date_range": value_range(clean, "date", "min_date", "max_date"),
+        "date_range": event_dates(clean),
         "total_by_industry": _text_total(clean, "industry"),
         "total_by_country": _text_total(clean, "country"),
-        "total_by_date": largest_first(total_by(clean, [("date", "date")]), TOTAL, "date"),
-        "total_by_year": largest_first(total_by(clean, [("year", F.year("date"))]), TOTAL, "year"),
-        "total_by_month": largest_first(total_by(clean, [("month", F.month("date"))]), TOTAL, "month"),
+        "total_by_date": day_totals(clean),
+        "total_by_year": year_totals(clean),
+        "total_by_month": month_totals(clean),
         "sort_by_funds": by_funds(clean),
-        "month_substring": clean.select(num.alias("month")),
-        "month_name_case": clean.select(num.alias("month_number"), month_name_by_case(num).alias("month_name")),
-        "month_name_elt": clean.select(num.alias("month_number"), month_name_by_position(num).alias("month_name")),
+        "month_substring": calendar_texts(clean).select(F.col("month_number").alias("month")),
+        "month_name_case": month_names_by_case(clean),
+        "month_name_elt": month_names_by_position(clean),
         "total_by_month_name": month_of_year_totals(clean),
         "total_by_year_month": calendar_month_totals(clean),
         "total_by_month_label": labelled_month_totals(clean),
         "monthly_running_total": monthly_totals_running(clean),
-        "total_by_company_year": company_year_totals(clean).orderBy(ci("company").asc_nulls_first(), "company"),
-        "total_by_company_year_desc": largest_first(
-            company_year_totals(clean, total="total"), "total", ci("company").asc_nulls_first(), "company"
-        ),
+        "total_by_company_year": company_years_by_name(clean),
+        "total_by_company_year_desc": company_years_by_total(clean),
         "company_rank_by_year": company_ranks(clean),
         "top5_companies_per_year": top_companies(clean, 5),
     }
