@@ -33,6 +33,9 @@ from attrition.llm import sequences as sq
 HOT_ABOVE = 5_000
 """Stretches with one run hash beyond which its windows are dealt one by one."""
 
+HELD_BYTES = 1 << 25
+"""Text of single windows that is compared and sent in one step."""
+
 SHARD_BYTES = 1 << 20
 """Text that one index covers; a task builds one index after another."""
 
@@ -66,6 +69,7 @@ BYTES = Unit(lambda block: (sq.byte_codes(block.data), block.offsets), bytes, by
 
 _FIELD = 10
 _MASK = (1 << _FIELD) - 1
+_KEY_BITS = 48
 
 
 def _stretches(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -73,8 +77,8 @@ def _stretches(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.Reco
 
     ``place`` packs three numbers, since these rows are many: the first window start, the
     number of windows that share the minimizer, and where it begins after that start.
-    Within a batch the first stretch of a key stands for all ``n``; the others are known to
-    repeat, so they get a key of their own and need no meeting.
+    Within a batch the first stretch of a key stands for all ``n``.  The others are known to
+    repeat and need no meeting: their ``n`` is 0, and bits above the key spread them.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,27 +91,76 @@ def _stretches(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.Reco
             if not parts:
                 continue
             keys, ids, place = (np.concatenate(x) for x in zip(*parts, strict=True))
-            keys = keys >> np.uint64(16)  # 48 bits; keys that coincide are told apart by their text later
-            _, first, back, copies = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-            later = np.ones(len(keys), dtype=bool)
-            later[first] = False
-            own = sq.mix(sq.mix(ids.astype(np.uint64)) + place.astype(np.uint64))
-            yield pa.record_batch({"key": np.where(later, own, keys).view(np.int64), "id": ids, "place": place, "n": copies[back].astype(np.int32)})
+            keys = keys >> np.uint64(64 - _KEY_BITS)  # keys that coincide are told apart by their text later
+            _, first, copies = np.unique(keys, return_index=True, return_counts=True)
+            n = np.zeros(len(keys), dtype=np.int32)
+            n[first] = copies
+            spread = sq.mix(sq.mix(ids.astype(np.uint64)) + place.astype(np.uint64)) >> np.uint64(_KEY_BITS) | np.uint64(1)
+            keys = np.where(n == 0, spread << np.uint64(_KEY_BITS) | keys, keys)
+            yield pa.record_batch({"key": keys.view(np.int64), "id": ids, "place": place, "n": n})
 
     return run
 
 
+def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(key, ...) -> (hot), each key once per batch.
+
+    It takes whole rows, so that its input has the columns, and thereby the exchange, of the other reader.
+    """
+    for batch in batches:
+        yield pa.record_batch({"hot": batch.column("key").unique()})
+
+
+def _settled(rows: list[tuple]) -> Iterator[tuple]:
+    """(key, id, text_key, at, upto, piece): of equal pieces only the earliest keeps its text."""
+    earliest: dict[int, tuple] = {}
+    contents = [xxhash.xxh3_64_intdigest(row[5]) for row in rows]
+    for content, row in zip(contents, rows, strict=True):
+        if content not in earliest or row[1:4] < earliest[content]:
+            earliest[content] = row[1:4]
+    sent = set()
+    for content, row in zip(contents, rows, strict=True):
+        if earliest[content] < row[1:4]:
+            yield (*row[:5], None)
+        elif content not in sent:
+            sent.add(content)
+            yield row
+
+
+def _sent(rows: list[tuple]) -> pa.RecordBatch:
+    """Rows for the shards; neighbouring spans without text become one."""
+    out: list[tuple] = []
+    for key, doc, text_key, at, upto, piece in rows:
+        if piece is not None:
+            out.append((key, doc, text_key, at, None, piece))
+        elif out and out[-1][5] is None and out[-1][1:3] == (doc, text_key) and out[-1][3] <= at <= out[-1][4]:
+            out[-1] = (*out[-1][:4], max(upto, out[-1][4]), None)
+        else:
+            out.append((doc, doc, text_key, at, upto, None))
+    key, doc, text_key, at, upto, piece = zip(*out, strict=True)
+    return pa.record_batch(
+        {
+            "key": np.array([x & 0x7FFFFFFF for x in key], dtype=np.int32),  # keys that coincide only share an index
+            "id": pa.array(doc, pa.int64()),
+            "text_key": pa.array(text_key, pa.int32()),
+            "at": pa.array(at, pa.int32()),
+            "upto": pa.array(upto, pa.int32()),
+            "piece": pa.array(piece, pa.binary()),
+        }
+    )
+
+
 def _pieces(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(id, text_key, text, found) -> (key, id, text_key, at, upto, piece), with either ``upto`` or ``piece``.
 
-    A piece is the text under one stretch; its key is its minimizer's content.  Of equal pieces in a batch only the earliest is
-    sent to a shard; the later ones are covered as a whole and travel without text.
+    A piece is the text under one stretch; its key is its minimizer's content.  Under a hot key each window is a piece, and its
+    key is its own content.  Of equal pieces in a batch only the earliest is sent to a shard; the later ones are covered as a
+    whole and travel without text.
     """
     digest = xxhash.xxh3_64_intdigest
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            earliest: dict[int, tuple] = {}
             rows = []
             texts = batch.column("text").cast(pa.large_binary())
             found = batch.column("found")
@@ -117,35 +170,26 @@ def _pieces(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.RecordB
             for i, (doc, text_key) in enumerate(zip(batch.column("id").to_pylist(), batch.column("text_key").to_pylist(), strict=True)):
                 units = unit.split(texts[i].as_py() or b"")
                 for j in range(ends[i], ends[i + 1]):
-                    width = 1 if hot[j] else count[j]
-                    key = digest(unit.join(units[at[j] + mark[j] : at[j] + mark[j] + gram]))
-                    for start in range(at[j], at[j] + count[j], width):
-                        piece = unit.join(units[start : start + width + window - 1])
-                        content = digest(piece)
-                        own = (doc, text_key, start)
-                        rows.append((content if hot[j] else key, *own, start + width + window - 1, content, piece))
-                        if content not in earliest or own < earliest[content]:
-                            earliest[content] = own
-            out, sent = [], set()
-            for key_, doc, text_key, start, upto, content, piece in rows:
-                if earliest[content] < (doc, text_key, start):
-                    out.append((doc, doc, text_key, start, upto, None))
-                elif content not in sent:
-                    sent.add(content)
-                    out.append((key_, doc, text_key, start, None, piece))
-            if out:
-                key_, doc, text_key, start, upto, piece = zip(*out, strict=True)
-                short = np.array([x & 0x7FFFFFFF for x in key_], dtype=np.int32)  # keys that coincide only share an index
-                yield pa.record_batch(
-                    {
-                        "key": short,
-                        "id": pa.array(doc, pa.int64()),
-                        "text_key": pa.array(text_key, pa.int32()),
-                        "at": pa.array(start, pa.int32()),
-                        "upto": pa.array(upto, pa.int32()),
-                        "piece": pa.array(piece, pa.binary()),
-                    }
-                )
+                    key = None if hot[j] else digest(unit.join(units[at[j] + mark[j] : at[j] + mark[j] + gram]))
+                    upto = at[j] + count[j] + window - 1
+                    rows.append((key, doc, text_key, at[j], upto, unit.join(units[at[j] : upto])))
+            whole, single, held = [], [], 0
+            for row in _settled(rows):
+                key, doc, text_key, start, upto, piece = row
+                if piece is None or key is not None:
+                    whole.append(row)
+                    continue
+                units = unit.split(piece)
+                for k in range(max(1, len(units) - window + 1)):
+                    part = unit.join(units[k : k + window])
+                    single.append((digest(part), doc, text_key, start + k, start + k + window, part))
+                    held += len(part)
+                if held > HELD_BYTES:
+                    yield _sent(list(_settled(single)))
+                    single, held = [], 0
+            whole += _settled(single)
+            if whole:
+                yield _sent(whole)
 
     return run
 
@@ -260,9 +304,13 @@ def remove_repeats(
     """
     base = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).cast("string").alias("text"))
     named = base.mapInArrow(_stretches(unit, window, gram), "key long, id long, place long, n int")
-    total = F.sum("n").over(Window.partitionBy("key"))
-    marked = F.when(F.col("total") > hot_above, -F.col("place")).otherwise(F.col("place"))  # negative: a hot key
-    found = named.withColumn("total", total).filter("total > 1").groupBy("id").agg(F.collect_list(marked).alias("found"))
+    counted = named.withColumn("total", F.sum("n").over(Window.partitionBy("key")))
+    hot = counted.filter(F.col("total") > hot_above).mapInArrow(_keys, "hot long").distinct()  # at most one for every hot_above stretches
+    key = F.col("key").bitwiseAND(F.lit((1 << _KEY_BITS) - 1))
+    marked = F.when(F.col("hot").isNotNull(), -F.col("place")).otherwise(F.col("place"))  # negative: a hot key
+    found = (
+        counted.filter("total > 1 or n = 0").join(F.broadcast(hot), key == F.col("hot"), "left").groupBy("id").agg(F.collect_list(marked).alias("found"))
+    )
     pieces = (
         base.join(found, "id")
         .select("id", F.hash("text").alias("text_key"), "text", "found")

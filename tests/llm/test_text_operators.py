@@ -52,6 +52,25 @@ def test_repeats_match_brute_force(spark, unit, resolve, hot_above):
     assert {r.doc_id: (r.n_units, r.n_removed, bytes(r.kept)) for r in found} == without_repeats(texts, unit, 8)
 
 
+@pytest.mark.parametrize(
+    ("unit", "resolve"), [(repeats.WORDS, suffixes.earlier_by_fm_index), (repeats.BYTES, suffixes.earlier_by_previous_factor)], ids=["words", "bytes"]
+)
+def test_common_passages_meet_across_batches(spark, monkeypatch, unit, resolve):
+    monkeypatch.setattr(repeats, "SHARD_BYTES", 1)  # every key gets an index of its own
+    monkeypatch.setattr(repeats, "HELD_BYTES", 100)
+    rng = random.Random(7)
+    other = lambda: " ".join(f"w{rng.randrange(10**6)}" for _ in range(rng.randrange(9)))
+    passage = " ".join(f"p{i}" for i in range(20))
+    texts = [f"{other()} {passage} {other()}".strip() for _ in range(40)]
+    texts += [f"{other()} {run} {other()}".strip() for run in ("p3 p4 p5 p6", "p8 p9 p10 p11 p12") * 6]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 4)
+    try:
+        found = repeats.remove_repeats(frame(spark, texts), unit, window=8, gram=3, resolve=resolve, hot_above=9).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert {r.doc_id: (r.n_units, r.n_removed, bytes(r.kept)) for r in found} == without_repeats(texts, unit, 8)
+
+
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = spark.createDataFrame([(5, text), (5, text), (None, text), (3, None)], "doc_id long, text string")
