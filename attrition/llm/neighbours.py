@@ -27,8 +27,11 @@ TRAINING_VECTORS = 10_000
 BUCKET_VECTORS = 1_024
 """Vectors of one table entry that are compared in one step; larger entries are cut into a grid."""
 
-RECALL, AT_COSINE = 0.95, 0.95
-"""The number of tables is chosen so that pairs of this cosine meet with this probability."""
+RECALL = 0.99
+"""The number of tables is chosen so that pairs just at the threshold meet with this probability."""
+
+MOST_TABLES = 256
+"""Where more tables were needed, keys are shorter instead, and more vectors are compared."""
 
 
 @dataclass(frozen=True)
@@ -41,6 +44,8 @@ class Quantiser:
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """One key per vector and table."""
+        if not self.bits:
+            return np.zeros((len(vectors), 1), dtype=np.int64)
         codes = [(_fitted(vectors, len(self.mean)) - self.mean) @ r > 0 for r in self.rotations]
         parts = [c[:, i : i + self.bits] for c in codes for i in range(0, c.shape[1] - self.bits + 1, self.bits)]
         weights = 1 << np.arange(self.bits)
@@ -54,19 +59,32 @@ def _fitted(vectors: np.ndarray, width: int) -> np.ndarray:
     return out
 
 
-def fit_quantiser(vectors: np.ndarray, total: int, steps: int = 30, seed: int = 0) -> Quantiser:
-    """Learn rotations on a sample of ``total`` unit vectors; keys grow with the logarithm of ``total``."""
+def _tables(meet: float) -> int:
+    """Tables after which a pair that meets in each with probability ``meet`` has met in one."""
+    if meet >= RECALL:
+        return 1
+    return math.ceil(math.log(1 - RECALL) / math.log1p(-meet)) if meet > 1e-9 else MOST_TABLES + 1
+
+
+def fit_quantiser(vectors: np.ndarray, total: int, threshold: float, steps: int = 30, seed: int = 0) -> Quantiser:
+    """Learn rotations on a sample of ``total`` unit vectors, for pairs whose cosine is at least ``threshold``.
+
+    Keys grow with the logarithm of ``total``, and the number of tables with their length.
+    """
     width = vectors.shape[1]
     bits = min(width, max(10, math.ceil(math.log2(max(total, 2) / 16))))
-    meet = (1 - math.acos(AT_COSINE) / math.pi) ** bits
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - meet))
     mean = vectors.mean(axis=0)
     centred = vectors - mean
+    spread = max(float(np.square(centred).sum(axis=1).mean()), 1e-9)  # seen from the mean, angles are wider
+    same = 1 - math.acos(min(1.0, max(-1.0, 1 - (1 - threshold) / spread))) / math.pi
+    while _tables(same**bits) > MOST_TABLES:
+        bits -= 1
+    tables = _tables(same**bits)
     _, axes = np.linalg.eigh(centred.T @ centred)
     projected = centred @ axes
     rng = np.random.default_rng(seed)
     rotations = []
-    for _ in range(math.ceil(tables / (width // bits))):
+    for _ in range(math.ceil(tables / (width // bits)) if bits else 0):
         turn, _ = np.linalg.qr(rng.standard_normal((width, width)))
         for _ in range(steps):
             left, _, right = np.linalg.svd(np.where(projected @ turn > 0, 1.0, -1.0).T @ projected)
@@ -164,7 +182,7 @@ def link_embeddings(vectors: DataFrame, threshold: float = 0.93, id_col: str = "
         return rows.select(F.col("vec").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("vec").cast("long").alias("component_id"), F.lit(True).alias("kept"))
     width = distinct.groupBy("width").count().orderBy(F.desc("count"), "width").first()["width"]
     sample = bounded_sample(distinct.filter(F.col("width") == width), TRAINING_VECTORS, "id").select("vector").toArrow()
-    quantiser = fit_quantiser(_unit(sample), total)
+    quantiser = fit_quantiser(_unit(sample), total, threshold)
 
     keyed = distinct.drop("same").mapInArrow(_keyed(quantiser), "id long, n long, label " + distinct.schema["label"].dataType.simpleString() + ", vector array<float>, width int, keys array<long>")
     entries = keyed.select("*", F.posexplode("keys").alias("at", "key")).withColumn("entry", F.xxhash64("label", "width", "at", "key"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 
 from attrition.llm import neighbours
 
@@ -29,5 +30,18 @@ def test_links_match_brute_force(spark, monkeypatch):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(200, 206))
 
 
+@pytest.mark.parametrize("threshold", [0.93, 0.8, -1.0])
+@pytest.mark.parametrize("total", [10_000, 10_000_000])
+def test_pairs_at_the_threshold_meet(threshold, total):
+    rng = np.random.default_rng(2)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    vectors = unit(rng.standard_normal((3000, 64)) + 0.5)
+    aside = rng.standard_normal(vectors.shape)
+    aside = unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
+    others = threshold * vectors + (1 - threshold**2) ** 0.5 * aside
+    quantiser = neighbours.fit_quantiser(vectors, total, threshold, steps=3)
+    assert (quantiser.keys(vectors) == quantiser.keys(others)).any(axis=1).mean() >= 0.97
+
+
 def test_empty_table(spark):
     assert neighbours.link_embeddings(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).count() == 0
