@@ -133,11 +133,11 @@ def previous_smaller(values: np.ndarray, group: np.ndarray) -> np.ndarray:
 
 
 def earlier_by_previous_factor(codes: np.ndarray, offsets: np.ndarray, order: np.ndarray, window: int) -> np.ndarray:
-    """Longest previous factors from a suffix array of all window starts.
+    """Order of all windows by content, searched for equal windows that start earlier.
 
-    In suffix order, the longest match of a suffix with an earlier one is found at the
-    previous or the next suffix that starts earlier.  A window is covered if that match
-    is at least as long as the window.
+    Ranks of blocks are doubled up to the window's length, so equal windows have equal ranks
+    and stand side by side.  A window is covered if an equal one before or after it starts
+    earlier.  How far a match goes on beyond the window is not computed.
     """
     step, lengths = window // PARTS, np.diff(offsets)
     piece = np.repeat(np.arange(len(lengths)), lengths)
