@@ -14,7 +14,7 @@ phase 1 combines it inside each map task before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.text import ci
@@ -33,9 +33,10 @@ def total_by(
     """Sum ``measure`` per group of ``keys`` (name, expression) pairs.
 
     ``text_keys`` lists the key names compared ignoring case and accents; by
-    default every string-typed key.  The sum skips NULLs and is NULL when the
-    whole group is NULL.  A NULL key is a group of its own.  Output columns are
-    the key names then ``out``, unordered.
+    default every string-typed key.  Each of them has one label everywhere, its
+    smallest spelling in ``df``: a company has the same name in every year.  The
+    sum skips NULLs and is NULL when the whole group is NULL.  A NULL key is a
+    group of its own.  Output columns are the key names then ``out``, unordered.
     """
     exprs = [(F.col(e) if isinstance(e, str) else e).alias(n) for n, e in keys]
     names = [n for n, _ in keys]
@@ -48,7 +49,11 @@ def total_by(
     merged = first.groupBy(*[ci(n).alias(f"_k_{n}") for n in text_keys], *others).agg(
         *[F.min(n).alias(n) for n in text_keys], F.sum("_part_sum").alias(out)
     )
-    return merged.select(*names, out)
+    if len(names) == 1:
+        return merged.select(*names, out)
+    # A value's window holds one row per combination with the other keys, such as its years.
+    labels = {n: F.min(n).over(Window.partitionBy(f"_k_{n}")) for n in text_keys}
+    return merged.select(*[labels[n].alias(n) if n in labels else n for n in names], out)
 
 
 def largest_first(df: DataFrame, total: str, *tie_break: Column | str) -> DataFrame:

@@ -319,10 +319,15 @@ def total_by_company_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return company_years_by_name(clean_layoffs_frame(spark, data_dir))
 
 
+# The label of a group that is split by year or month: its smallest spelling over all of them.
+def _label_sql(c: str) -> str:
+    return f"min(min({c})) OVER (PARTITION BY {_ci_sql(c)}) AS {c}"
+
+
 TOTAL_BY_COMPANY_YEAR_SQL = with_clean_sql(
-    'SELECT min(company) AS company, CAST(year("date") AS INTEGER) AS "year", '
+    f'SELECT {_label_sql("company")}, CAST(year("date") AS INTEGER) AS "year", '
     "CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off_sum FROM clean "
-    'GROUP BY lower(strip_accents(company)), year("date") ORDER BY lower(strip_accents(min(company))) NULLS FIRST'
+    'GROUP BY lower(strip_accents(company)), year("date") ORDER BY lower(strip_accents(company)) NULLS FIRST'
 )
 
 
@@ -337,7 +342,7 @@ def total_by_company_year_desc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOTAL_BY_COMPANY_YEAR_DESC_SQL = with_clean_sql(
-    'SELECT min(company) AS company, CAST(year("date") AS INTEGER) AS "year", '
+    f'SELECT {_label_sql("company")}, CAST(year("date") AS INTEGER) AS "year", '
     "CAST(sum(total_laid_off) AS BIGINT) AS total FROM clean "
     'GROUP BY lower(strip_accents(company)), year("date") ORDER BY total DESC NULLS LAST'
 )
@@ -384,8 +389,8 @@ def country_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COUNTRY_RUNNING_TOTAL_SQL = with_clean_sql(
     'SELECT country, "MONTH", total_off, CAST(sum(total_off) OVER (PARTITION BY k ORDER BY "MONTH" ROWS '
-    "BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_total FROM (SELECT min(country) "
-    "AS country, lower(strip_accents(country)) AS k, strftime(\"date\", '%Y-%m') AS \"MONTH\", "
+    f"BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS rolling_total FROM (SELECT {_label_sql('country')}, "
+    "lower(strip_accents(country)) AS k, strftime(\"date\", '%Y-%m') AS \"MONTH\", "
     'CAST(sum(total_laid_off) AS BIGINT) AS total_off FROM clean WHERE "date" IS NOT NULL GROUP BY 2, 3)'
 )
 
@@ -413,7 +418,7 @@ def company_rank_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 def _rank_sql(label: str, limit: str = "") -> str:
     return with_clean_sql(
         f"SELECT * FROM (SELECT *, CAST(dense_rank() OVER (PARTITION BY years ORDER BY total_laid_off DESC "
-        f"NULLS LAST) AS INTEGER) AS ranking FROM (SELECT min({label}) AS {label}, CAST(year(\"date\") AS "
+        f"NULLS LAST) AS INTEGER) AS ranking FROM (SELECT {_label_sql(label)}, CAST(year(\"date\") AS "
         f"INTEGER) AS years, CAST(sum(total_laid_off) AS BIGINT) AS total_laid_off FROM clean WHERE "
         f'"date" IS NOT NULL GROUP BY lower(strip_accents({label})), year("date"))) {limit} ORDER BY ranking'
     )

@@ -67,3 +67,13 @@ def test_exploratory_script_starts_with_all_rows(spark, golden_dir):
     script = reports.exploratory_script(clean)
     assert next(iter(script)) == "all_rows"
     assert sorted(rows(script["all_rows"]), key=str) == sorted(rows(clean), key=str)
+
+
+def test_a_company_has_one_name_in_all_years(spark):
+    events = [("Zeta", date(2022, 1, 1), 5), ("zeta", date(2022, 2, 1), 1), ("ZETA", date(2023, 1, 1), 3), ("zéta", date(2024, 1, 1), None), ("Acme", date(2023, 5, 5), 9), (None, date(2023, 6, 6), 2)]
+    clean = spark.createDataFrame(events, "company string, date date, total_laid_off int")
+    assert rows(reports.company_years_by_name(clean)) == [(None, 2023, 2), ("Acme", 2023, 9), ("ZETA", 2022, 6), ("ZETA", 2023, 3), ("ZETA", 2024, None)]
+    assert rows(reports.company_years_by_total(clean))[:2] == [("Acme", 2023, 9), ("ZETA", 2022, 6)]
+    ranked = [("ZETA", 2022, 6, 1), ("Acme", 2023, 9, 1), ("ZETA", 2024, None, 1), ("ZETA", 2023, 3, 2), (None, 2023, 2, 3)]
+    assert rows(reports.company_ranks(clean)) == ranked
+    assert sorted(rows(reports.top_companies(clean, 2)), key=str) == sorted(ranked[:4], key=str)
