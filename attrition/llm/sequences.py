@@ -18,7 +18,7 @@ BLOCK_BYTES = 1 << 20
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
-_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
+_SPACES = np.array([9, 10, 11, 12, 13, 32])
 
 
 @dataclass
@@ -99,12 +99,12 @@ def whole(texts: pa.Array | pa.ChunkedArray) -> Block:
     return Block(0, np.frombuffer(texts.buffers()[2], dtype=np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
-def words(block: Block, lower: bool = False) -> Words:
-    """Words are runs of bytes other than space and U+0009 to U+000D; ``lower`` folds A-Z first."""
+def words(block: Block, lower: bool = False, between: np.ndarray = _SPACES) -> Words:
+    """Words are runs of bytes other than those in ``between``, by default space and U+0009 to U+000D; ``lower`` folds A-Z first."""
     data = block.data
     if lower:
         data = np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)
-    inside = ~_SPACE[data]
+    inside = ~np.isin(np.arange(256), between)[data]
     edge = np.zeros(len(data) + 1, dtype=bool)
     edge[block.offsets] = True
     before = np.concatenate([[False], inside])
