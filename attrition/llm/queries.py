@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from attrition.llm import contamination, language, mixing, neighbours, repeats, secrets, sharding, shingles, suffixes, toxicity
+from attrition.llm import contamination, language, licenses, mixing, neighbours, repeats, search, secrets, sharding, shingles, suffixes, toxicity
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -113,3 +113,30 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their four-word shingles."""
     return shingles.join_similar(read(spark, folder, "documents"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that match each benchmark item best by their words."""
+    return search.search_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), top=20)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licenses named in each document, and where the plain names of the main license families stand."""
+    found = licenses.find_licenses(read(spark, folder, "documents"))
+    families = F.filter("findings", lambda x: x["rule"].startswith("family "))
+    starts = F.transform(families, lambda x: x["start"].cast("long"))
+
+    def listed(findings: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(findings, lambda x: x["license"]))), ",")
+
+    kept = F.filter("findings", lambda x: x["kept"] | x["rule"].startswith("family "))
+    return found.select(
+        "doc_id",
+        F.col("n_words").cast("long").alias("n_words"),
+        F.size(families).cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        listed(families).alias("base_labels"),
+        listed(kept).alias("labels"),
+        F.coalesce(F.array_max(F.transform(kept, lambda x: x["strength"])), F.lit(0.0)).alias("score"),
+    )
