@@ -86,10 +86,10 @@ SOURCE_WEIGHTS = (5, 2, 1)
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Words that a mix of all sources by weight takes from each document."""
+    """Words that a mix of all sources by weight takes from each document, and the output shards they go to."""
     rows = read(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("text").alias("text"))
     mix = mixing.mix_sources(rows, SOURCE_WEIGHTS)
-    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("places")).alias("taken"), F.col("places.part").alias("shards"))
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

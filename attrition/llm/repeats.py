@@ -39,12 +39,12 @@ HELD_BYTES = 1 << 25
 SHARD_BYTES = 1 << 20
 """Text that one index covers; a task builds one index after another."""
 
-NO_ID = (1 << 63) - 1
-"""Documents without an id come after all others."""
+NO_ID = 1 << 62
+"""Documents without an id get one from here on, by their text, so they come after all others."""
 
 Resolver = Callable[[np.ndarray, np.ndarray, np.ndarray, int], np.ndarray]
-"""(unit codes, offsets of the pieces, order of the pieces, window) -> for each unit, whether the
-window that starts there also starts earlier."""
+"""(unit codes, offsets of the pieces, place of each piece in the corpus, window) -> for each unit,
+whether the window that starts there also starts earlier.  Pieces of one text can overlap."""
 
 
 @dataclass(frozen=True)
@@ -171,7 +171,9 @@ def _pieces(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.RecordB
                 units = unit.split(texts[i].as_py() or b"")
                 for j in range(ends[i], ends[i + 1]):
                     key = None if hot[j] else digest(unit.join(units[at[j] + mark[j] : at[j] + mark[j] + gram]))
-                    upto = at[j] + count[j] + window - 1
+                    upto = min(at[j] + count[j] + window - 1, len(units))
+                    if upto - at[j] < window:
+                        continue  # a place in another text with this id
                     rows.append((key, doc, text_key, at[j], upto, unit.join(units[at[j] : upto])))
             whole, single, held = [], [], 0
             for row in _settled(rows):
@@ -230,13 +232,14 @@ def _spans(unit: Unit, window: int, resolve: Resolver) -> Callable[[Iterator[pa.
             if not table.num_rows:
                 continue
             doc, text_key, at = (np.asarray(table.column(x)) for x in ("id", "text_key", "at"))
-            order = np.lexsort((at, text_key, doc))
+            order = np.lexsort((text_key, doc))
             new = np.zeros(len(order), dtype=np.int64)
-            new[1:] = (np.diff(doc[order]) != 0) | (np.diff(text_key[order]) != 0) | (np.diff(at[order]) != 0)
-            rank = np.empty(len(order), dtype=np.int64)
-            rank[order] = np.cumsum(new)
+            new[1:] = (np.diff(doc[order]) != 0) | (np.diff(text_key[order]) != 0)
+            begin = np.empty(len(order), dtype=np.int64)
+            begin[order] = np.cumsum(new) << 32
+            begin += at
             codes, offsets = unit.codes(sq.whole(table.column("piece")))
-            covered = np.concatenate([resolve(codes, offsets, rank, window), [False]])
+            covered = np.concatenate([resolve(codes, offsets, begin, window), [False]])
             edges = np.diff(np.concatenate([[False], covered]).astype(np.int8))
             first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
             piece = np.searchsorted(offsets, first, side="right") - 1
@@ -253,7 +256,7 @@ def _spans(unit: Unit, window: int, resolve: Resolver) -> Callable[[Iterator[pa.
 
 
 def _without(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, text, spans) -> (id, n_units, n_removed, n_spans, kept)."""
+    """(named, text, spans) -> (named, n_units, n_removed, n_spans, kept)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -278,7 +281,7 @@ def _without(unit: Unit) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
             n, removed, runs, kept = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.record_batch(
                 {
-                    "id": batch.column("id"),
+                    "named": batch.column("named"),
                     "n_units": pa.array(n, pa.int64()),
                     "n_removed": pa.array(removed, pa.int64()),
                     "n_spans": pa.array(runs, pa.int64()),
@@ -298,13 +301,14 @@ def remove_repeats(
     windows are judged on the texts as given.  Returns one row per input row: ``id_col``,
     ``n_units``, ``n_removed``, ``n_spans`` (maximal removed runs) and ``kept`` (binary).
 
-    ``window`` is at most 1,000 units.  Odd input: a NULL text is empty; a NULL id comes last.  Rows that share id and text are
-    one document and are treated alike; rows that share only the id count as documents of
-    their own, in a fixed order.  Columns other than the two named are ignored.
+    ``window`` is at most 1,000 units.  Odd input: a NULL text is empty; documents with a NULL id come last, ordered by a hash of
+    their texts.  Rows that share id and text are one document and are treated alike; rows that share only the id count as
+    documents of their own, in a fixed order.  Columns other than the two named are ignored.
     """
-    base = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("id"), F.col(text_col).cast("string").alias("text"))
-    named = base.mapInArrow(_stretches(unit, window, gram), "key long, id long, place long, n int")
-    counted = named.withColumn("total", F.sum("n").over(Window.partitionBy("key")))
+    named, text = F.col(id_col).cast("long"), F.col(text_col).cast("string")
+    base = docs.select(F.coalesce(named, NO_ID + F.shiftrightunsigned(F.xxhash64(text), 2)).alias("id"), named.alias("named"), text.alias("text"))
+    placed = base.select("id", "text").mapInArrow(_stretches(unit, window, gram), "key long, id long, place long, n int")
+    counted = placed.withColumn("total", F.sum("n").over(Window.partitionBy("key")))
     hot = counted.filter(F.col("total") > hot_above).mapInArrow(_keys, "hot long").distinct()  # at most one for every hot_above stretches
     key = F.col("key").bitwiseAND(F.lit((1 << _KEY_BITS) - 1))
     marked = F.when(F.col("hot").isNotNull(), -F.col("place")).otherwise(F.col("place"))  # negative: a hot key
@@ -329,8 +333,7 @@ def remove_repeats(
     own = (F.col("id") == F.col("of")) & (F.hash("text") - F.col("text_key").cast("long") == 0)
     return (
         base.join(spans, own, "left")
-        .select("id", "text", "spans")
-        .mapInArrow(_without(unit), "id long, n_units long, n_removed long, n_spans long, kept binary")
-        .withColumn("id", F.nullif("id", F.lit(NO_ID)))
-        .withColumnRenamed("id", id_col)
+        .select("named", "text", "spans")
+        .mapInArrow(_without(unit), "named long, n_units long, n_removed long, n_spans long, kept binary")
+        .withColumnRenamed("named", id_col)
     )

@@ -55,7 +55,7 @@ class Wavelet:
         return low - start, high - start
 
 
-def earlier_by_fm_index(codes: np.ndarray, offsets: np.ndarray, order: np.ndarray, window: int) -> np.ndarray:
+def earlier_by_fm_index(codes: np.ndarray, offsets: np.ndarray, begin_of: np.ndarray, window: int) -> np.ndarray:
     """Backward search of every window in an FM-index of all pieces.
 
     The search extends a match to the left block by block and goes on only while the match
@@ -101,13 +101,13 @@ def earlier_by_fm_index(codes: np.ndarray, offsets: np.ndarray, order: np.ndarra
 
     covered = np.zeros(len(codes), dtype=bool)
     if len(asked):
-        start = order[piece[suffixes]] << 32 | place[suffixes]
+        start = begin_of[piece[suffixes]] + place[suffixes]
         kinds, back = np.unique(low, return_inverse=True)
         ends = np.zeros(len(kinds), dtype=np.int64)
         ends[back] = high
         bounds = np.column_stack([kinds, ends]).ravel()
         least = np.minimum.reduceat(np.append(start, np.iinfo(np.int64).max), bounds)[::2]
-        covered[source[asked]] = (order[piece[asked]] << 32 | place[asked]) > least[back]
+        covered[source[asked]] = begin_of[piece[asked]] + place[asked] > least[back]
     return covered
 
 
@@ -132,7 +132,7 @@ def previous_smaller(values: np.ndarray, group: np.ndarray) -> np.ndarray:
     return pointer
 
 
-def earlier_by_previous_factor(codes: np.ndarray, offsets: np.ndarray, order: np.ndarray, window: int) -> np.ndarray:
+def earlier_by_previous_factor(codes: np.ndarray, offsets: np.ndarray, begin_of: np.ndarray, window: int) -> np.ndarray:
     """Order of all windows by content, searched for equal windows that start earlier.
 
     Ranks of blocks are doubled up to the window's length, so equal windows have equal ranks
@@ -152,7 +152,7 @@ def earlier_by_previous_factor(codes: np.ndarray, offsets: np.ndarray, order: np
         depth *= 2
     suffixes = np.sort(rank[at] << 32 | at) & 0xFFFFFFFF
     factor = rank[suffixes]
-    start = order[piece[suffixes]] << 32 | (suffixes - offsets[piece[suffixes]])
+    start = begin_of[piece[suffixes]] + suffixes - offsets[piece[suffixes]]
     covered = np.zeros(len(codes), dtype=bool)
     covered[suffixes] = previous_smaller(start, factor) >= 0
     covered[suffixes] |= previous_smaller(start[::-1], factor[::-1])[::-1] >= 0

@@ -71,6 +71,21 @@ def test_common_passages_meet_across_batches(spark, monkeypatch, unit, resolve):
     assert {r.doc_id: (r.n_units, r.n_removed, bytes(r.kept)) for r in found} == without_repeats(texts, unit, 8)
 
 
+@pytest.mark.parametrize(("unit", "window", "gram", "resolve"), [(repeats.WORDS, 20, 5, suffixes.earlier_by_fm_index), (repeats.BYTES, 100, 24, suffixes.earlier_by_previous_factor)], ids=["words", "bytes"])
+def test_texts_without_an_id_of_their_own_match_brute_force(spark, unit, window, gram, resolve):
+    rng = random.Random(8)
+    some = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passages = [some(30) for _ in range(5)]
+    texts = [" ".join([*some(rng.randrange(60)), *rng.choice([[], *passages]), *some(rng.randrange(60))]) for _ in range(90)]
+    rows = [(None if i % 3 == 0 else 4 if i % 3 == 1 else i, text) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    order = F.when(F.col("doc_id").isNull(), F.shiftrightunsigned(F.xxhash64("text"), 2))
+    placed = docs.withColumn("order", F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", order), F.hash("text"))).orderBy("order").collect()
+    want = without_repeats([r.text for r in placed], unit, window)
+    found = repeats.remove_repeats(docs, unit, window, gram, resolve).collect()
+    assert sorted((str(r.doc_id), r.n_units, r.n_removed, bytes(r.kept)) for r in found) == sorted((str(r.doc_id), *want[i]) for i, r in enumerate(placed))
+
+
 def test_repeated_rows_are_one_document(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = spark.createDataFrame([(5, text), (5, text), (None, text), (3, None)], "doc_id long, text string")
