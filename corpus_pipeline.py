@@ -23,22 +23,35 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return toxicity.without_toxic(docs, model)
 
 
+ROW = "_row"
+"""Names a row by its id and text while a stage decides about it, since ids can be missing or shared."""
+
+
+def _named(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(ROW, F.xxhash64(F.col("doc_id"), F.col("text")))
+
+
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each group of near copies, the one with the smallest id.
+    """Keep one document of each group of near copies, and one row of each document.
 
     Two documents are near copies if they share 80 percent of their five-word shingles.
-    Documents without an id or a word are copies of nothing and stay.
+    Documents without a word are copies of nothing and stay.
     """
-    found = shingles.join_similar(docs, words=5, percent=80)
-    dropped = found.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = _named(docs)
+    found = stored(shingles.join_similar(rows, words=5, percent=80, id_col=ROW).filter("n_shingles > 0"))
+    dropped = found.filter(f"{ROW} != component_id").select(ROW).distinct()
+    repeated = found.filter(f"{ROW} = component_id").groupBy(ROW).count().filter("count > 1").select(ROW)
+    kept = rows.join(dropped, ROW, "left_anti")
+    once = kept.join(repeated, ROW, "left_semi").dropDuplicates([ROW])
+    return kept.join(repeated, ROW, "left_anti").unionByName(once).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that hold a passage of the benchmark."""
-    found = contamination.find_contamination(docs, read(spark, folder, "benchmark"))
-    dropped = found.filter(F.size("hits") > 0).select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    rows = _named(docs)
+    found = contamination.find_contamination(rows, read(spark, folder, "benchmark"), id_col=ROW)
+    dropped = found.filter(F.size("hits") > 0).select(ROW).distinct()
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
