@@ -63,42 +63,38 @@ def _slots(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
 
-def _count_blocks(counts: np.ndarray, kind: pa.DataType) -> pa.RecordBatch:
-    """The blocks of counts that are not all zero, as (block, n)."""
-    used = np.flatnonzero(counts.any(axis=1))
-    offsets = np.arange(len(used) + 1, dtype=np.int32) * _BLOCK
-    return pa.record_batch({"block": used, "n": pa.ListArray.from_arrays(offsets, pa.array(counts[used].ravel(), kind))})
-
-
 def _counts(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(text) -> (block, n): how many shingles fall on each slot of a block."""
+    """(text) -> (block, n): how many shingles fall on each slot of a block, as 32-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(1 << COUNT_BITS, dtype=np.int32)
         for batch in batches:
             for _, shingles in shingle_sets(batch.column("text"), words):
                 np.add.at(counts, _slots(shingles), 1)
-        yield _count_blocks(counts.reshape(-1, _BLOCK), pa.int32())
+        blocks = counts.reshape(-1, _BLOCK)
+        used = np.flatnonzero(blocks.any(axis=1))
+        yield pa.record_batch({"block": used, "n": pa.array([x.tobytes() for x in blocks[used]], pa.binary())})
 
     return run
 
 
-def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds up the counts of equal blocks."""
-    counts = np.zeros(((1 << COUNT_BITS) // _BLOCK, _BLOCK), dtype=np.int64)
+def _levels(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(block, n) -> (block, level): the summed counts of a block on a logarithmic scale, a byte for each slot."""
+    sums: dict[int, np.ndarray] = {}
     for batch in batches:
-        np.add.at(counts, batch.column("block").to_numpy(), batch.column("n").flatten().to_numpy().reshape(-1, _BLOCK))
-    yield _count_blocks(counts, pa.int64())
+        for block, n in zip(batch.column("block").to_pylist(), batch.column("n").to_pylist(), strict=True):
+            sums[block] = sums.get(block, 0) + np.frombuffer(n, dtype=np.int32).astype(np.int64)
+    levels = [np.minimum(np.log2(1 + x) * 8, 255).astype(np.uint8).tobytes() for x in sums.values()]
+    yield pa.record_batch({"block": pa.array(list(sums), pa.int64()), "level": pa.array(levels, pa.binary())})
 
 
-def _shingle_counts(texts: DataFrame, words: int) -> np.ndarray:
-    """Shingles per slot over all texts; its size does not depend on theirs."""
-    parts = texts.mapInArrow(_counts(words), "block long, n array<int>").repartition("block")
-    found = parts.mapInArrow(_summed, "block long, n array<long>").toArrow().combine_chunks()
-    counts = np.zeros(((1 << COUNT_BITS) // _BLOCK, _BLOCK), dtype=np.int64)
-    for batch in found.to_batches():
-        np.add.at(counts, batch.column("block").to_numpy(), batch.column("n").flatten().to_numpy().reshape(-1, _BLOCK))
-    return counts.ravel()
+def _shingle_levels(texts: DataFrame, words: int) -> np.ndarray:
+    """How common the shingles of each slot are over all texts; a byte for each slot, however many texts there are."""
+    parts = texts.mapInArrow(_counts(words), "block long, n binary").repartition("block")
+    levels = np.zeros(((1 << COUNT_BITS) // _BLOCK, _BLOCK), dtype=np.uint8)
+    for row in parts.mapInArrow(_levels, "block long, level binary").toLocalIterator():
+        levels[row.block] = np.frombuffer(row.level, dtype=np.uint8)
+    return levels.ravel()
 
 
 def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -115,7 +111,7 @@ def _sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
     return run
 
 
-def _prefixes(words: int, percent: int, counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _prefixes(words: int, percent: int, levels: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """(text) -> (shingle, node, place, hub, hub_place, n).
 
     ``place`` packs the size of the set and where the shingle stands in its global order.
@@ -133,7 +129,7 @@ def _prefixes(words: int, percent: int, counts: np.ndarray) -> Callable[[Iterato
                     continue
                 seen.add(node)
                 length = size - -(-percent * size // 100) + 1
-                first = shingles[np.lexsort((shingles, counts[_slots(shingles)]))[:length]]
+                first = shingles[np.lexsort((shingles, levels[_slots(shingles)]))[:length]]
                 parts.append((first, np.full(length, node), np.full(length, size), np.arange(length)))
             if not parts:
                 continue
@@ -208,12 +204,12 @@ def join_similar(docs: DataFrame, words: int = 4, percent: int = 85, id_col: str
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = rows.select("text")
-    counts = _shingle_counts(texts, words)
+    levels = _shingle_levels(texts, words)
 
     group = Window.partitionBy("shingle", "hub")
     first = F.min(F.struct(F.col("place").bitwiseAND(F.lit(0xFFFFFFFF)), "node", "place")).over(group)
     entries = stored(
-        texts.mapInArrow(_prefixes(words, percent, counts), "shingle long, node long, place long, hub long, hub_place long, n int")
+        texts.mapInArrow(_prefixes(words, percent, levels), "shingle long, node long, place long, hub long, hub_place long, n int")
         .select("*", first.alias("first"), F.sum("n").over(group).alias("total"))
         .filter("total > 1")
         .select("shingle", "node", "place", F.coalesce("hub", "first.node").alias("hub"), F.coalesce("hub_place", "first.place").alias("hub_place"))
