@@ -2,7 +2,8 @@
 
 A rule is a regular expression over the words of a text, in lower case and joined by one
 space.  Most texts hold no license, so a rule only runs where its *keyword* occurs: the longest
-stretch of plain text that every match must contain.
+stretch of plain text that every match must contain.  Keywords are only looked for where one of
+a few *stems*, which they share, occurs.
 
 Rules overlap on purpose: "licensed under the MIT License" also holds the name "MIT License",
 and "GNU Lesser General Public License" the start of another name.  A finding inside the interval of
@@ -138,6 +139,22 @@ def signature_rules() -> list[Rule]:
     return rules + [Rule(f"family {x}", x, name, 0.5) for x, name in FAMILIES]
 
 
+# Pieces of text of which every keyword holds at least one.
+STEMS = (
+    "licen", "under ", "cc by", "cc0", "creative commons", "apache", "gpl", "clause", "software", "org ", "domain", "reserved",
+    "artistic", "attribution", "postgresql", "odbl", "busl", "wtfpl", "mariadb", "europa", "contributors", "redistribution",
+)
+
+
+def by_stem(rules: list[Rule]) -> list[dict]:
+    """The rules as plain values, each under the first stem in its keyword; a keyword without any is a stem of its own."""
+    groups: dict[str, list[dict]] = {}
+    for priority, rule in enumerate(rules):
+        stem = next((x for x in STEMS if x in rule.keyword), rule.keyword)
+        groups.setdefault(stem, []).append({**asdict(rule), "keyword": rule.keyword, "priority": priority})
+    return [{"stem": stem, "rules": own} for stem, own in groups.items()]
+
+
 _START, _END = "\x01", "\x02"
 
 
@@ -164,11 +181,13 @@ def find_licenses(docs: DataFrame, rules: list[Rule] | None = None, id_col: str
     Words are runs of letters, digits and non-ASCII characters, A-Z in lower case.  A NULL or
     empty text has none.  Ids may be NULL or repeat; other columns are ignored.
     """
-    table = [{**asdict(rule), "keyword": rule.keyword, "priority": i} for i, rule in enumerate(signature_rules() if rules is None else rules)]
-    known = F.from_json(F.lit(json.dumps(table)), "array<struct<name: string, license: string, pattern: string, strength: double, keyword: string, priority: int>>")
+    rule_type = "struct<name: string, license: string, pattern: string, strength: double, keyword: string, priority: int>"
+    table = json.dumps(by_stem(signature_rules() if rules is None else rules))
+    known = F.from_json(F.lit(table), f"array<struct<stem: string, rules: array<{rule_type}>>>")
 
     def found(text: Column) -> Column:
-        applied = F.filter(known, lambda rule: F.contains(text, rule["keyword"]))
+        near = F.flatten(F.transform(F.filter(known, lambda group: F.contains(text, group["stem"])), lambda group: group["rules"]))
+        applied = F.filter(near, lambda rule: F.contains(text, rule["keyword"]))
         places = lambda rule: F.transform(
             _places(text, rule["pattern"]),
             lambda x: F.struct(x["start"], -x["end"], rule["priority"], rule["name"].alias("rule"), rule["license"], rule["strength"]),

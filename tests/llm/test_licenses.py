@@ -42,6 +42,7 @@ def test_findings_match_brute_force(spark):
 def test_every_keyword_is_in_every_match():
     assert len(RULES) > 200 and len({r.name for r in RULES}) > 200
     for rule in RULES:
+        assert any(stem in rule.keyword for stem in licenses.STEMS), rule
         assert len(rule.keyword) > 2 and not set(rule.keyword) & set("()[]{}?|+*\\"), rule
         # Drop every optional piece and take the last choice of the others: the shortest matches still hold the keyword.
         short = re.sub(r"\(\?:[^()]*\)\?|.\?(?!:)", "", rule.pattern)
