@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_WINDOWS = 1_000_000
-"""Benchmark windows up to which every task gets the whole table; a larger benchmark is joined by shuffle."""
+"""Benchmark windows up to which every task gets the whole table; those of a larger benchmark are joined by hash."""
 
 _CAPITALS, _SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _BETWEEN = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -54,12 +54,12 @@ def find_contamination(
     other columns are ignored.
     """
     windows = benchmark_windows(benchmark, size, item_col)
+    if windows.count() > BROADCAST_WINDOWS:
+        return _find_by_shuffle(docs, windows, size, id_col, text_col)
     end = docs.sparkSession.range(1).select(  # matches the mark after each text, so that every document keeps a row
         F.array().cast("array<string>").alias("window"), F.array().cast("array<string>").alias("items"), F.lit("").alias("anchor"), F.lit(0).alias("place")
     )
-    table = windows.unionByName(end)
-    if windows.count() <= BROADCAST_WINDOWS:
-        table = F.broadcast(table)
+    table = F.broadcast(windows.unionByName(end))
     words = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), normalised_words(F.col(text_col)).alias("words"))
     scanned = words.select("row", "id", "words", F.posexplode(F.concat("words", F.array(F.lit("")))).alias("at", "anchor"))
     start = F.col("at") - F.col("place")
@@ -71,10 +71,29 @@ def find_contamination(
         .select("row", "id", F.size("words").alias("n_words"), hit.alias("hit"))
         .groupBy("row", "id", "n_words")
         .agg(F.collect_list("hit").alias("found"))
-        .select(
-            F.col("id").alias(id_col),
-            "n_words",
-            F.array_sort(F.array_distinct(F.flatten(F.transform("found", lambda h: F.sequence(h["start"], h["start"] + h["n"] - 1))))).alias("hits"),
-            F.array_sort(F.array_distinct(F.flatten(F.col("found.items")))).alias("items"),
-        )
+        .select(F.col("id").alias(id_col), "n_words", *_summary())
     )
+
+
+def _summary() -> list[Column]:
+    """``hits`` and ``items`` from ``found``, a list of (start, n, items)."""
+    places = F.transform("found", lambda h: F.sequence(h["start"], h["start"] + h["n"] - 1))
+    return [F.array_sort(F.array_distinct(F.flatten(places))).alias("hits"), F.array_sort(F.array_distinct(F.flatten(F.col("found.items")))).alias("items")]
+
+
+def _find_by_shuffle(docs: DataFrame, windows: DataFrame, size: int, id_col: str, text_col: str) -> DataFrame:
+    """The same for a benchmark that no task can hold: only hashes of windows meet, and hits return to their texts."""
+    named = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), normalised_words(F.col(text_col)).alias("words"))
+    lengths = F.array(*[F.lit(n) for n in range(1, size + 1)])  # an item with fewer words is a shorter window
+
+    def digests(words: Column) -> list[Column]:
+        return [F.xxhash64(words).alias("a"), F.xxhash64(F.lit(1), words).alias("b")]
+
+    placed = named.select("row", "words", F.explode(lengths).alias("n")).filter(F.size("words") >= F.col("n"))
+    placed = placed.select("row", "words", "n", F.explode(F.sequence(F.lit(0), F.size("words") - F.col("n"))).alias("start"))
+    placed = placed.select("row", "start", "n", *digests(F.slice("words", F.col("start") + 1, F.col("n"))))
+    hits = placed.join(windows.select(*digests(F.col("window")), "items"), ["a", "b"]).select("row", F.struct("start", "n", "items").alias("hit"))
+    found = hits.groupBy("row").agg(F.collect_set("hit").alias("found"))
+    none = F.array().cast(found.schema["found"].dataType)
+    joined = named.select("row", "id", F.size("words").alias("n_words")).join(found, "row", "left").withColumn("found", F.coalesce("found", none))
+    return joined.select(F.col("id").alias(id_col), "n_words", *_summary())

@@ -142,8 +142,7 @@ def _sent(rows: list[tuple]) -> pa.RecordBatch:
         {
             "key": np.array([x & 0x7FFFFFFF for x in key], dtype=np.int32),  # keys that coincide only share an index
             "id": pa.array(doc, pa.int64()),
-            "text_key": pa.array(text_key, pa.int32()),
-            "at": pa.array(at, pa.int32()),
+            "where": np.array(text_key, dtype=np.int64) << 32 | np.array(at, dtype=np.int64),
             "upto": pa.array(upto, pa.int32()),
             "piece": pa.array(piece, pa.binary()),
         }
@@ -151,7 +150,7 @@ def _sent(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def _pieces(unit: Unit, window: int, gram: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(id, text_key, text, found) -> (key, id, text_key, at, upto, piece), with either ``upto`` or ``piece``.
+    """(id, text_key, text, found) -> (key, id, where, upto, piece), with either ``upto`` or ``piece``; ``where`` packs text key and place.
 
     A piece is the text under one stretch; its key is its minimizer's content.  Under a hot key each window is a piece, and its
     key is its own content.  Of equal pieces in a batch only the earliest is sent to a shard; the later ones are covered as a
@@ -220,18 +219,19 @@ def by_key(batches: Iterator[pa.RecordBatch], size: int, key: str = "key") -> It
 
 
 def _spans(unit: Unit, window: int, resolve: Resolver) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """(key, id, text_key, at, upto, piece), sorted by key -> (id, text_key, span); a span packs its start and end."""
+    """(key, id, where, upto, piece), sorted by key -> (id, text_key, span); a span packs its start and end."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in by_key(batches, SHARD_BYTES):
             settled = np.asarray(table.column("piece").is_null())
             whole = table.filter(pa.array(settled))
-            at, upto = (np.asarray(whole.column(x)).astype(np.int64) for x in ("at", "upto"))
-            yield pa.record_batch({"id": whole.column("id").combine_chunks(), "text_key": whole.column("text_key").combine_chunks(), "span": at << 32 | upto})
+            where, upto = (np.asarray(whole.column(x)).astype(np.int64) for x in ("where", "upto"))
+            yield pa.record_batch({"id": whole.column("id").combine_chunks(), "text_key": (where >> 32).astype(np.int32), "span": where << 32 | upto})
             table = table.filter(pa.array(~settled)).combine_chunks()
             if not table.num_rows:
                 continue
-            doc, text_key, at = (np.asarray(table.column(x)) for x in ("id", "text_key", "at"))
+            doc, where = (np.asarray(table.column(x)) for x in ("id", "where"))
+            text_key, at = (where >> 32).astype(np.int32), where & 0xFFFFFFFF
             order = np.lexsort((text_key, doc))
             new = np.zeros(len(order), dtype=np.int64)
             new[1:] = (np.diff(doc[order]) != 0) | (np.diff(text_key[order]) != 0)
@@ -243,7 +243,7 @@ def _spans(unit: Unit, window: int, resolve: Resolver) -> Callable[[Iterator[pa.
             edges = np.diff(np.concatenate([[False], covered]).astype(np.int8))
             first, last = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)
             piece = np.searchsorted(offsets, first, side="right") - 1
-            start = at[piece].astype(np.int64) + first - offsets[piece]
+            start = at[piece] + first - offsets[piece]
             yield pa.record_batch(
                 {
                     "id": doc[piece],
@@ -317,8 +317,8 @@ def remove_repeats(
     )
     pieces = (
         base.join(found, "id")
-        .select("id", F.hash("text").alias("text_key"), "text", "found")
-        .mapInArrow(_pieces(unit, window, gram), "key int, id long, text_key int, at int, upto int, piece binary")
+        .select("id", F.hash("text").alias("text_key"), "text", "found", "named")  # all of base, so that both joins use one exchange of it
+        .mapInArrow(_pieces(unit, window, gram), "key int, id long, where long, upto int, piece binary")
     )
     spans = (
         pieces.repartition("key")
@@ -329,7 +329,7 @@ def remove_repeats(
         .agg(F.collect_list("span").alias("spans"))
         .withColumnRenamed("id", "of")
     )
-    # Joined by id alone, so that both joins use the same exchange of the texts.
+    # Joined by id alone for the same reason.
     own = (F.col("id") == F.col("of")) & (F.hash("text") - F.col("text_key").cast("long") == 0)
     return (
         base.join(spans, own, "left")

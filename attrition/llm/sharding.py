@@ -55,7 +55,7 @@ def shard_by_source(docs: DataFrame, shards: int, seed: int = 0, id_col: str = "
     total = docs.count()
     buckets = max(1, total // BUCKET_ROWS)
     ranked = _ranked(rows, "source", unit_hash("key", "copy", seed=seed), ["key", "copy"], buckets, "rank").withColumn("all", F.lit(0))
-    share = (F.col("rank") + F.lit(0.5)) / F.col("rank_of")
+    share = (F.col("rank") + unit_hash("source", seed=seed)) / F.col("rank_of")  # each source starts at its own place, so small ones do not gather
     placed = _ranked(ranked, "all", share, ["source", "key", "copy"], buckets, "place")
     cut = F.expr(f"place * {shards}L div {max(1, total)}L")
     first = F.expr(f"(shard * {max(1, total)}L + {shards - 1}L) div {shards}L")

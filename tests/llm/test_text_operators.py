@@ -123,7 +123,9 @@ def test_similarity_join_matches_brute_force(spark):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == components(texts, 4, 85)
 
 
-def test_contamination_matches_brute_force(spark):
+@pytest.mark.parametrize("broadcast", [contamination.BROADCAST_WINDOWS, 0])
+def test_contamination_matches_brute_force(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(contamination, "BROADCAST_WINDOWS", broadcast)
     texts = made_up_texts(4, 40)
     items = [(1, "A b, aa B ba a"), (2, "ab"), (3, None), (4, "...")]
     find = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -144,6 +146,21 @@ def test_contamination_matches_brute_force(spark):
     assert {r.doc_id: (r.n_words, r.hits, r["items"]) for r in found} == want
 
 
+def test_texts_without_a_letter_have_no_language(spark):
+    rows = [(i, text, lang) for i, (text, lang) in enumerate([("the cat sat", "en"), ("le chat noir", "fr"), ("\u00b2", None), ("\u00bd 12", None), ("\u2167 _", None), (None, None), ("le", None)])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = language.identify_language(docs, language.fit_language_model(docs)).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in found] == ["en", "fr", "und", "und", "und", "und", "fr"]
+
+
+def test_many_small_sources_do_not_gather(spark):
+    docs = spark.createDataFrame([(i, "x", f"s{i}") for i in range(4000)], "doc_id long, text string, source string")
+    starts = docs.select(sharding.unit_hash(F.concat(F.lit("="), "source"), seed=0).alias("x")).groupBy(F.floor(F.col("x") * 10)).count().collect()
+    assert len(starts) == 10 and max(r["count"] for r in starts) < 600
+    found = sharding.shard_by_source(docs, shards=4).groupBy("shard").count().collect()
+    assert [r["count"] for r in found] == [1000] * 4
+
+
 def test_shards_mirror_the_sources(spark, monkeypatch):
     monkeypatch.setattr(sharding, "BUCKET_ROWS", 10)
     docs = frame(spark, made_up_texts(5, 94))
