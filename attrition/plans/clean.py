@@ -22,6 +22,7 @@ from attrition.functions.dates import ISO_SHAPE
 from attrition.functions.text import blank_to_null, starts_with_ci, strip_trailing, trim_spaces
 from attrition.operators import cleaning as C
 from attrition.operators.numbering import deduplicate
+from attrition.session import materialize
 
 # Standardization constants of the cleaning script:
 # industries starting with 'crypt' become 'Crypto';
@@ -91,6 +92,11 @@ def clean_table(raw: DataFrame) -> DataFrame:
     return clean_until(raw, len(STAGES) - 1)
 
 
+def clean_table_stored(raw: DataFrame) -> DataFrame:
+    """The same table, with the first six steps stored: the peer fill reads its input three times."""
+    return complete_typed(materialize(clean_until(raw, STAGES.index("blanks_nulled")), "layoffs_standard"))
+
+
 def stage(raw: DataFrame, name: str) -> DataFrame:
     """The table after the named stage."""
     return clean_until(raw, STAGES.index(name))

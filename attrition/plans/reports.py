@@ -28,7 +28,7 @@ from attrition.operators.aggregates import TOTAL, largest_first, max_number_and_
 from attrition.operators.filters import filter_any_of, filter_numeric
 from attrition.operators.approx import approx_distinct_by, approx_quantiles_by, top_totals
 from attrition.operators.ranking import dense_rank_within, running_total, top_dense_within
-from attrition.plans.clean import clean_table, with_clean_sql
+from attrition.plans.clean import clean_table_stored, with_clean_sql
 from attrition.session import materialize
 from attrition.sources.tables import read_layoffs
 
@@ -38,8 +38,8 @@ FUNDS = "funds_raised_millions"
 
 
 def clean_layoffs_frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The clean table, computed lazily from the raw layoffs table in ``data_dir``."""
-    return clean_table(read_layoffs(spark, data_dir))
+    """The clean table, from the raw layoffs table in ``data_dir``."""
+    return clean_table_stored(read_layoffs(spark, data_dir))
 
 
 def _ci_sql(c: str) -> str:

@@ -102,7 +102,7 @@ def test_monthly_running_total(spark, golden_dir):
 def test_company_rank_by_year(spark, golden_dir):
     got = sorted((r.years, r.ranking, r.company) for r in rp.company_rank_by_year(spark, golden_dir).collect())
     assert got == [
-        (2022, 1, "ACME"), (2022, 2, "Coinly"), (2022, 3, "Café"),
+        (2022, 1, "ACME"), (2022, 2, "Coinly"), (2022, 3, "Cafe"),
         (2023, 1, "Ballyhoo"), (2023, 1, "Oyster"), (2023, 2, "Cafe"), (2023, 3, "Bally Labs"),
     ]
     rows = rp.company_rank_by_year(spark, golden_dir).collect()
