@@ -40,7 +40,18 @@ def test_pairs_at_the_threshold_meet(threshold, total):
     aside = unit(aside - (aside * vectors).sum(axis=1, keepdims=True) * vectors)
     others = threshold * vectors + (1 - threshold**2) ** 0.5 * aside
     quantiser = neighbours.fit_quantiser(vectors, total, threshold, steps=3)
-    assert (quantiser.keys(vectors) == quantiser.keys(others)).any(axis=1).mean() >= 0.97
+    keys, other_keys = quantiser.keys(vectors), quantiser.keys(others)
+    meet = (keys == other_keys)[:, : quantiser.tables].any(axis=1)
+    differing = sum(np.bitwise_count(a ^ b) for a, b in zip(quantiser.codes(keys), quantiser.codes(other_keys), strict=True))
+    assert (meet & (differing <= quantiser.radius)).mean() >= 0.97
+
+
+def test_shared_and_missing_ids(spark):
+    east, north = [1.0, 0.0, 0.1], [0.0, 1.0, 0.1]
+    rows = [(7, east, 1), (7, north, 1), (3, north, 1), (9, [1.0, 0.01, 0.1], 1), (None, east, 1), (9, [1.0, 0.01, 0.1], 1)]
+    found = neighbours.link_embeddings(spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")).collect()
+    got = sorted((r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in found)
+    assert got == [(0, 0, 0, True), (3, 1, 3, True), (7, 1, 3, False), (7, 2, 7, True), (9, 2, 7, False), (9, 2, 7, False)]
 
 
 def test_empty_table(spark):
