@@ -17,9 +17,6 @@ from attrition.llm.samples import bounded_sample
 TRAINING_DOCS = 6_000
 """Labelled documents that the model is fitted on at most."""
 
-VOCABULARY = 60_000
-"""Words whose frequencies the model keeps at most, the commonest first."""
-
 LONGEST_GRAM = 4
 UNKNOWN = "und"
 _WORD = regex.compile(r"\p{L}+")
@@ -75,7 +72,7 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Count the words of a bounded sample of rows whose language is known."""
+    """Count all words of a bounded sample of rows whose language is known."""
     rows = bounded_sample(labelled.filter(F.col(lang_col).isNotNull()), TRAINING_DOCS, id_col)
     counted = (
         rows.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
@@ -85,7 +82,6 @@ def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
         .groupBy("word")
         .agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
         .orderBy(F.desc("total"), "word")
-        .limit(VOCABULARY)
         .collect()
     )
     languages = sorted({x.lang for row in counted for x in row.by})

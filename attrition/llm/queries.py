@@ -61,11 +61,11 @@ def with_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
-    """Toxicity score of each document, by a model that never saw the labels of the held-out fifth."""
+    """Toxicity score and offending sentences of each document, by a model that never saw the labels of the held-out fifth."""
     docs = read(spark, folder, "documents")
     model = toxicity.fit_toxicity_model(with_labels(docs, read(spark, folder, "labels")).filter(_fold(5) != 0))
     scored = toxicity.score_toxicity(docs, model)
-    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+    return scored.select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "offending")
 
 
 def word_count(text: Column) -> Column:

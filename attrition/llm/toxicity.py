@@ -22,8 +22,10 @@ from attrition.llm.samples import bounded_sample
 TRAINING_DOCS = 12_000
 """Labelled documents that the model is fitted on at most."""
 
-FEATURES = 3_000
-"""Words and word beginnings that the model weighs at most, the most telling first."""
+LEAST_TOXIC_DOCS = 4
+TELLING = 4.0
+"""The model weighs every word and word beginning that stands in so many toxic documents, and whose
+share there exceeds that elsewhere by so many standard errors."""
 
 _SENTENCE = re.compile(r"[^.!?\n]+")
 _WORD = re.compile(r"\w+")
@@ -93,11 +95,10 @@ def fit_toxicity_model(labelled: DataFrame, id_col: str = "doc_id", text_col: st
         rows.mapInArrow(_document_counts, "feature string, toxic long, other long")
         .groupBy("feature")
         .agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-        .filter("toxic >= 4")
+        .filter(F.col("toxic") >= LEAST_TOXIC_DOCS)
         .withColumn("telling", telling)
-        .filter("telling > 4")
+        .filter(F.col("telling") > TELLING)
         .orderBy(F.desc("telling"), "feature")
-        .limit(FEATURES)
         .collect()
     )
     numbers = {x.feature: i for i, x in enumerate(chosen)}
