@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.llm.samples import bounded_sample
+from attrition.llm.storage import stored
 
 TRAINING_DOCS = 6_000
 """Labelled documents that the model is fitted on at most."""
@@ -60,49 +61,43 @@ def _log_frequencies(counts: np.ndarray) -> np.ndarray:
     return logs - logs.mean(axis=1, keepdims=True)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _piece_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(lang, text) -> (size, piece, lang, n): counts of words, with size 0, and of the n-grams in them."""
     for batch in batches:
-        counts: dict[tuple[str, str], int] = defaultdict(int)
+        words: Counter[tuple[str, str]] = Counter()
         for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text").to_pylist(), strict=True):
-            for word in _WORD.findall((text or "").lower()):
-                counts[lang, word] += 1
+            words.update((lang, word) for word in _WORD.findall((text or "").lower()))
+        counts: Counter[tuple[int, str, str]] = Counter()
+        for (lang, word), n in words.items():
+            counts[0, word, lang] = n
+            wrapped = f" {word} "
+            for size in range(1, LONGEST_GRAM + 1):
+                for i in range(len(wrapped) - size + 1):
+                    counts[size, wrapped[i : i + size], lang] += n
         if counts:
-            lang, word = zip(*counts, strict=True)
-            yield pa.record_batch({"lang": pa.array(lang), "word": pa.array(word), "n": pa.array(counts.values(), pa.int64())})
+            size, piece, lang = zip(*counts, strict=True)
+            yield pa.record_batch({"size": pa.array(size, pa.int32()), "piece": pa.array(piece), "lang": pa.array(lang), "n": pa.array(counts.values(), pa.int64())})
 
 
 def fit_language_model(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
-    """Count all words of a bounded sample of rows whose language is known."""
+    """Learn from a bounded sample of rows whose language is known: every word that occurs twice, and the n-grams of all words."""
     rows = bounded_sample(labelled.filter(F.col(lang_col).isNotNull()), TRAINING_DOCS, id_col)
-    counted = (
-        rows.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
-        .mapInArrow(_word_counts, "lang string, word string, n long")
-        .groupBy("word", "lang")
-        .agg(F.sum("n").alias("n"))
-        .groupBy("word")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("lang", "n")).alias("by"))
-        .orderBy(F.desc("total"), "word")
-        .collect()
-    )
-    languages = sorted({x.lang for row in counted for x in row.by})
-    counts = np.zeros((len(counted), len(languages)))
-    for i, row in enumerate(counted):
-        for x in row.by:
-            counts[i, languages.index(x.lang)] = x.n
-    tables, at = [_log_frequencies(counts)], len(counted)
-    grams: list[dict[str, int]] = []
-    for size in range(LONGEST_GRAM, 0, -1):
-        numbers: dict[str, int] = {}
-        pairs = [(numbers.setdefault(w[j : j + size], len(numbers)), i) for i, row in enumerate(counted) for w in [f" {row.word} "] for j in range(len(w) - size + 1)]
-        own = np.zeros((len(numbers), len(languages)))
-        if pairs:
-            gram, word = np.array(pairs).T
-            np.add.at(own, gram, counts[word])
-        tables.append(_log_frequencies(own))
-        grams.append({x: at + i for x, i in numbers.items()})
-        at += len(numbers)
-    words = {row.word: i for i, row in enumerate(counted) if row.total > 1}
-    return LanguageModel(languages, words, grams, np.concatenate(tables))
+    texts = rows.select(F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
+    counted = stored(texts.mapInArrow(_piece_counts, "size int, piece string, lang string, n long").groupBy("size", "piece", "lang").agg(F.sum("n").alias("n")))
+    languages = sorted(x.lang for x in counted.select("lang").distinct().collect())
+    if not languages:
+        return LanguageModel([], {}, [{}] * LONGEST_GRAM, np.zeros((0, 0)))
+    by_language = [F.sum(F.when(F.col("lang") == x, F.col("n")).otherwise(0)).alias(f"n{i}") for i, x in enumerate(languages)]
+    known = counted.groupBy("size", "piece").agg(F.sum("n").alias("total"), *by_language).filter("size > 0 or total > 1").toArrow().sort_by([("size", "ascending"), ("piece", "ascending")])
+    sizes = np.asarray(known.column("size"))
+    counts = np.column_stack([known.column(f"n{i}") for i in range(len(languages))]).astype(float)
+    table = np.zeros(counts.shape)
+    rows_of: list[dict[str, int]] = []
+    for size in range(LONGEST_GRAM + 1):
+        start, end = np.searchsorted(sizes, [size, size + 1])
+        table[start:end] = _log_frequencies(counts[start:end])
+        rows_of.append(dict(zip(known.column("piece").slice(start, end - start).to_pylist(), range(start, end), strict=True)))
+    return LanguageModel(languages, rows_of[0], rows_of[:0:-1], table)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
