@@ -19,6 +19,7 @@ from attrition.plans.clean import complete_typed, standardize_typed
 from attrition.session import fresh_location
 from attrition.sources.tables import (
     EVENT_COLUMNS,
+    FEED_SCHEMA,
     read_feed,
     table_path,
     write_table,
@@ -26,12 +27,15 @@ from attrition.sources.tables import (
 from attrition.sources.snapshot import LayoffSnapshot
 from attrition.streaming.feed_stream import (
     BUCKET,
+    VersionedTables,
     current_latest,
     current_partials,
     maintain_latest,
     run_distinct_deliveries,
 )
 
+EVENT_VERSIONS = "event_versions"
+
 _NINE = ", ".join(f'"{c}"' if c == "date" else c for c in EVENT_COLUMNS)
 _VALID_DATE = (
     "(regexp_full_match(\"date\", '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}') "
@@ -85,17 +89,25 @@ QUARANTINE_FEED_DATES_SQL = (
 # --- upsert by event --------------------------------------------------------
 
 
-def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest delivery of every event, merged into a new event table and read back.
+def land_latest_versions(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge a batch of deliveries into the latest event versions stored under ``root``; return the stored table.
 
-    The merge is :func:`attrition.operators.feed.upsert_latest`; merging the
-    feed into an empty table in one batch or in many gives the same table.
+    The first batch starts the table.  Batches may come in any order, overlap
+    or repeat.  One that stops half way leaves the table as it was.
     """
-    feed = deliveries(spark, data_dir)
-    target = spark.createDataFrame([], feed.schema)
-    merged = fd.upsert_latest(target, feed)
-    columns = ["event_ref", "feed_id", "received_at", "source", *EVENT_COLUMNS]
-    return write_table(merged.select(*columns), fresh_location(spark, "feed_latest"))
+    tables = VersionedTables(spark, root)
+    versions = tables.committed(EVENT_VERSIONS)
+    number = versions[-1][0] + 1 if versions else 0
+    merged = fd.upsert_latest(tables.latest(EVENT_VERSIONS, FEED_SCHEMA), batch.select(*FEED_SCHEMA.names))
+    location, latest = tables.write(number, EVENT_VERSIONS, merged)
+    tables.commit([(number, EVENT_VERSIONS, location, None)])
+    return latest
+
+
+def latest_event_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest delivery of every event, as :func:`land_latest_versions` stores it for the whole feed."""
+    latest = land_latest_versions(spark, fresh_location(spark, "feed_latest"), read_feed(spark, data_dir))
+    return latest.select("event_ref", "feed_id", "received_at", "source", *EVENT_COLUMNS)
 
 
 LATEST_EVENT_VERSIONS_SQL = (

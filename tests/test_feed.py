@@ -48,6 +48,14 @@ def test_upsert_in_batches_equals_one_pass(spark, data_root):
     assert bag(target.collect()) == bag(one_pass.collect())
 
 
+def test_stored_versions_do_not_depend_on_the_batches(spark, data_root, scratch_dir):
+    feed = read_feed(spark, f"{data_root}/sf0.001")
+    third = F.pmod(F.hash("feed_id"), F.lit(3))
+    for part in (2, 0, 2, 1):  # out of order, one of them twice
+        stored = fj.land_latest_versions(spark, f"{scratch_dir}/events", feed.filter(third == part))
+    assert bag(stored.collect()) == bag(fd.latest_versions(feed).select(*stored.columns).collect())
+
+
 def test_landing_a_batch_twice_adds_nothing(spark, data_root, scratch_dir):
     folder = f"{data_root}/sf0.001"
     snap = LayoffSnapshot.over(spark, f"{folder}/layoffs.parquet", f"{scratch_dir}/snapshot")
