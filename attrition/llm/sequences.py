@@ -7,7 +7,7 @@ content, never on the process, so tasks on different machines agree.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,13 +63,18 @@ def _powers(base: np.uint64, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash of ``codes[start:end]`` for each pair; equal runs have equal hashes wherever they stand."""
+def run_hasher(codes: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """Function that gives the hash of ``codes[start:end]`` for each pair; equal runs have equal hashes wherever they stand."""
     n = len(codes)
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(codes * _powers(_FACTOR, n), out=sums[1:])
     inverse = _powers(_INVERSE, n + 1)
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
+def run_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of ``codes[start:end]`` for each pair."""
+    return run_hasher(codes)(starts, ends)
 
 
 def blocks(texts: pa.Array) -> Iterator[Block]:

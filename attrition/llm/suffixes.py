@@ -1,16 +1,17 @@
 """Indexes over a shard of text pieces that find windows which also start earlier.
 
-Both indexes read a window as ``PARTS`` blocks of equal length and treat a block as one
+The FM-index reads a window as ``PARTS`` blocks of equal length and treats a block as one
 symbol.  From every unit of a piece a string of such symbols starts; the strings of one
 piece that are a block apart are suffixes of each other.  This keeps searches short while
-every window start stays searchable.
+every window start stays searchable.  The array of longest previous factors is exact to the
+unit.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from attrition.llm.sequences import run_hashes
+from attrition.llm.sequences import run_hasher, run_hashes
 
 PARTS = 4
 
@@ -132,28 +133,72 @@ def previous_smaller(values: np.ndarray, group: np.ndarray) -> np.ndarray:
     return pointer
 
 
-def earlier_by_previous_factor(codes: np.ndarray, offsets: np.ndarray, begin_of: np.ndarray, window: int) -> np.ndarray:
-    """Order of all windows by content, searched for equal windows that start earlier.
+def suffix_ranks(codes: np.ndarray, left: np.ndarray) -> np.ndarray:
+    """Ranks from 1 of the suffixes that start at each place and are ``left`` long; equal suffixes have equal ranks.
 
-    Ranks of blocks are doubled up to the window's length, so equal windows have equal ranks
-    and stand side by side.  A window is covered if an equal one before or after it starts
-    earlier.  How far a match goes on beyond the window is not computed.
+    Prefixes are doubled.  They are ranked anew only when two of them no longer fit one number.
     """
-    step, lengths = window // PARTS, np.diff(offsets)
+    rank, depth = _ranks(codes) + 1, 1
+    bits = int(rank.max(initial=0)).bit_length()
+    while depth < left.max(initial=0):
+        if 2 * bits > 62:
+            rank = _ranks(rank) + 1
+            bits = int(rank.max()).bit_length()
+        longer = np.flatnonzero(left > depth)
+        after = np.zeros_like(rank)
+        after[longer] = rank[longer + depth]
+        rank = rank << bits | after
+        depth, bits = 2 * depth, 2 * bits
+    return _ranks(rank) + 1
+
+
+def previous_factors(codes: np.ndarray, offsets: np.ndarray, begin_of: np.ndarray, window: int) -> np.ndarray:
+    """Longest previous factors: how many units from each place on also stand from an earlier place on; 0 if fewer than ``window``.
+
+    The suffixes are put in order, and the longest earlier match of each is with the nearest
+    suffix before or after it that starts earlier.  Suffixes whose first window occurs once
+    have no factor that long and stay out.  The others are ordered by their first window, then
+    by what follows it, so those that share the most stand side by side.
+    """
+    lengths = np.diff(offsets)
     piece = np.repeat(np.arange(len(lengths)), lengths)
-    left = np.repeat(offsets[1:], lengths) - np.arange(len(codes))
-    at = np.flatnonzero(left >= step)
-    rank = np.zeros(len(codes), dtype=np.int64)
-    rank[at] = _ranks(run_hashes(codes, at, at + step))
-    depth = step
-    while depth < window:
-        at = np.flatnonzero(left >= 2 * depth)
-        rank[at] = _ranks(rank[at] << 32 | rank[at + depth])
-        depth *= 2
-    suffixes = np.sort(rank[at] << 32 | at) & 0xFFFFFFFF
-    factor = rank[suffixes]
-    start = begin_of[piece[suffixes]] + suffixes - offsets[piece[suffixes]]
-    covered = np.zeros(len(codes), dtype=bool)
-    covered[suffixes] = previous_smaller(start, factor) >= 0
-    covered[suffixes] |= previous_smaller(start[::-1], factor[::-1])[::-1] >= 0
-    return covered
+    place = np.arange(len(codes)) - offsets[piece]
+    left = lengths[piece] - place
+    hashes = run_hasher(codes)
+    factors = np.zeros(len(codes), dtype=np.int64)
+
+    at = np.flatnonzero(left >= window)
+    head = _ranks(hashes(at, at + window))
+    again = np.bincount(head)[head] > 1
+    at, head = at[again], head[again]
+    if not len(at):
+        return factors
+    asked = np.zeros(len(lengths), dtype=bool)
+    asked[piece[at]] = True
+    later = np.flatnonzero((place >= window) & asked[piece])
+    rest = np.zeros(len(codes) + 1, dtype=np.int64)
+    rest[later] = suffix_ranks(codes[later], left[later])
+    order = np.argsort(head << 32 | np.where(left[at] > window, rest[at + window], 0))
+    suffixes, head = at[order], head[order]
+
+    start = begin_of[piece[suffixes]] + place[suffixes]
+    before = previous_smaller(start, head)
+    after = previous_smaller(start[::-1], head[::-1])[::-1]
+    after = np.where(after < 0, -1, len(start) - 1 - after)
+    for nearest in (before, after):
+        found = np.flatnonzero(nearest >= 0)
+        one, other = suffixes[found], suffixes[nearest[found]]
+        most = np.minimum(left[one], left[other])
+        length = np.full(len(found), window)
+        step = 1 << int(most.max(initial=window) - window).bit_length()
+        while step := step // 2:
+            fits = np.flatnonzero(length + step <= most)
+            a, b = one[fits] + length[fits], other[fits] + length[fits]
+            length[fits[hashes(a, a + step) == hashes(b, b + step)]] += step
+        factors[one] = np.maximum(factors[one], length)
+    return factors
+
+
+def earlier_by_previous_factor(codes: np.ndarray, offsets: np.ndarray, begin_of: np.ndarray, window: int) -> np.ndarray:
+    """A window starts earlier too if the longest previous factor at its start is at least as long."""
+    return previous_factors(codes, offsets, begin_of, window) >= window
