@@ -200,3 +200,46 @@ def restatements(valid: DataFrame) -> DataFrame:
         F.col("latest_total_sum").cast("long").alias("latest_total_sum"),
         (F.col("latest_total_sum") - F.col("first_total_sum")).cast("long").alias("restatement"),
     )
+
+
+def _month_no(day: Column) -> Column:
+    """Months since year 0, so that months can be subtracted."""
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def nowcast_months(feed: DataFrame) -> DataFrame:
+    """Per event month: what is known now, and what it should grow to once late and revised reports are in.
+
+    A month's growth from one age to the next is what all earlier months grew at that age (the
+    chain-ladder estimate).  Each event adds its head count in the month that a version of it
+    arrives and takes it back when the next version does, so one pass gives the totals as they
+    stood at the end of every month.  After that only pairs of months are left.  Reports without
+    an arrival time are ignored.
+    """
+    arrived = _month_no(F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / SECONDS_PER_DAY).cast("int")))
+    feed = feed.filter(F.col("received_at").isNotNull())
+    now = feed.agg(F.max(arrived)).first()[0]
+    order = Window.partitionBy("event_ref").orderBy("received_at", "feed_id")
+    valid = valid_deliveries(distinct_deliveries(feed, ["event_ref", "received_at", "date", "total_laid_off"]))
+    versions = valid.select("date", F.coalesce("total_laid_off", F.lit(0)).cast("long").alias("_total"), arrived.alias("_from"), F.lead(arrived).over(order).alias("_until"))
+    changes = F.array(
+        F.struct(F.col("_from").alias("at"), F.lit(1).alias("events"), F.col("_total").alias("total")),
+        F.struct(F.col("_until").alias("at"), F.lit(-1).alias("events"), (-F.col("_total")).alias("total")),
+    )
+    moved = versions.filter("date IS NOT NULL AND NOT _from <=> _until").select(_month_no(F.col("date")).alias("_month"), F.inline(changes)).filter("at IS NOT NULL")
+    moved = moved.groupBy("_month", "at").agg(F.sum("events").alias("events"), F.sum("total").alias("total")).filter(F.col("_month") <= F.lit(now))
+    ends = moved.select("_month").distinct().select("_month", F.explode(F.sequence("_month", F.lit(now).cast("int"))).alias("at"), F.lit(0).cast("long").alias("events"), F.lit(0).cast("long").alias("total"))
+    so_far = Window.partitionBy("_month").orderBy("at")
+    known = moved.unionByName(ends).groupBy("_month", "at").agg(F.sum("events").alias("events"), F.sum("total").alias("total")).select(
+        "_month", (F.col("at") - F.col("_month")).alias("age"), F.sum("events").over(so_far).alias("events"), F.sum("total").over(so_far).alias("total")
+    ).filter("age >= 0")
+
+    later = F.lead("total").over(Window.partitionBy("_month").orderBy("age"))
+    steps = known.withColumn("_later", later).filter("_later IS NOT NULL").groupBy("age").agg(F.sum("total").alias("_total"), F.sum("_later").alias("_later"))
+    growth = F.when(F.col("_total") == 0, F.lit(1.0)).otherwise(F.col("_later") / F.col("_total"))
+    onward = F.product(growth).over(Window.orderBy(F.desc("age")))  # one row per age in months
+    current = known.filter((F.col("_month") + F.col("age") == F.lit(now)) & (F.col("events") > 0))
+    month = F.format_string("%04d-%02d", F.floor(F.col("_month") / 12), F.col("_month") % 12 + 1)
+    return current.join(steps.select("age", onward.alias("_onward")), "age", "left").select(
+        month.alias("month"), "age", F.col("total").alias("known_total"), (F.col("total") * F.coalesce("_onward", F.lit(1.0))).alias("expected_total")
+    )

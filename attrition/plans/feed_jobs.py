@@ -32,6 +32,7 @@ from attrition.streaming.feed_stream import (
     current_partials,
     maintain_latest,
     run_distinct_deliveries,
+    run_shutdown_alerts,
 )
 
 EVENT_VERSIONS = "event_versions"
@@ -367,3 +368,30 @@ ARRIVAL_LAG_EXACT_SQL = (
     f'epoch_us(CAST("date" AS TIMESTAMP))) / 3600000000.0 AS lag FROM ({_VALID_SQL}) WHERE "date" IS NOT NULL) '
     "GROUP BY source"
 )
+
+
+def nowcast_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known headcount per event month, and where it should end up once late and revised reports are in."""
+    return fd.nowcast_months(read_feed(spark, data_dir))
+
+
+NOWCAST_MONTHLY_TOTALS_SQL = (
+    f"WITH valid AS (SELECT *, year(received_at) * 12 + month(received_at) - 1 AS arrived FROM ({_VALID_SQL})), "
+    "horizon AS (SELECT max(year(received_at) * 12 + month(received_at) - 1) AS now FROM layoff_feed), "
+    "ends AS (SELECT unnest(generate_series((SELECT min(arrived) FROM valid), now)) AS t, now FROM horizon), "
+    "stood AS (SELECT t, now, event_ref, \"date\", total_laid_off FROM valid JOIN ends ON arrived <= t "
+    "QUALIFY row_number() OVER (PARTITION BY t, event_ref ORDER BY received_at DESC, feed_id DESC) = 1), "
+    "known AS (SELECT year(\"date\") * 12 + month(\"date\") - 1 AS m, t, now, coalesce(sum(total_laid_off), 0) AS total "
+    'FROM stood WHERE "date" IS NOT NULL GROUP BY ALL), '
+    "before AS (SELECT t - m AS a, sum(total) AS total FROM known WHERE t >= m AND t < now GROUP BY 1), "
+    "after AS (SELECT t - m - 1 AS a, sum(total) AS total FROM known WHERE t > m GROUP BY 1), "
+    "growth AS (SELECT b.a, CASE WHEN b.total = 0 THEN 1 ELSE coalesce(n.total, 0) / b.total END AS g FROM before b LEFT JOIN after n ON n.a = b.a) "
+    "SELECT printf('%04d-%02d', m // 12, m % 12 + 1) AS month, CAST(now - m AS INTEGER) AS age, CAST(total AS BIGINT) AS known_total, "
+    "total * coalesce((SELECT product(g) FROM growth WHERE a >= now - m), 1) AS expected_total FROM known WHERE t = now AND m <= now"
+)
+
+
+def stream_shutdown_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per event, written as soon as a report says that the company laid off all its staff."""
+    root = fresh_location(spark, "shutdown_alerts")
+    return run_shutdown_alerts(spark, table_path(data_dir, "layoff_feed"), f"{root}/table", f"{root}/_checkpoint")
