@@ -19,6 +19,10 @@ MDY_FORMAT = "M/d/yyyy"
 MDY_SHAPE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 ISO_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# Day, month and year between slashes, and a time of day at the end of a text.
+SLASHED = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4}|[0-9]{2})\z"
+TIME_OF_DAY = r" +([01]?[0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?\z"
+
 # English month names, January first.
 MONTH_NAMES = (
     "January", "February", "March", "April", "May", "June",
@@ -41,6 +45,22 @@ def names_no_day(c: Column | str) -> Column:
     return text.isNotNull() & parse_mdy(text).isNull()
 
 
+def recover_day(c: Column | str) -> Column:
+    """The one day that untidy date text still names; NULL if there is none.
+
+    Outer spaces and a trailing time of day are ignored.  The rest is an ISO date, or numbers
+    between slashes: month first, unless the first number is above 12, then day first.  Two-digit
+    years from 70 on lie in the 1900s.
+    """
+    text = F.regexp_replace(F.btrim(col(c), F.lit(" ")), TIME_OF_DAY, "")
+    first, second, year = (F.lpad(F.regexp_extract(text, SLASHED, i), 2, "0") if i < 3 else F.regexp_extract(text, SLASHED, i) for i in (1, 2, 3))
+    century = F.when(F.length(year) == 4, "").when(year >= "70", "19").otherwise("20")
+    day_first = first > "12"
+    slashed = F.concat(century, year, F.lit("-"), F.when(day_first, second).otherwise(first), F.lit("-"), F.when(day_first, first).otherwise(second))
+    iso = F.when(text.rlike(SLASHED), slashed).when(text.rlike(ISO_SHAPE), text)
+    return F.try_to_date(iso, "yyyy-MM-dd")
+
+
 def require_mdy(c: Column | str) -> Column:
     """Like :func:`parse_mdy`, but any non-NULL text that is not a date fails the job."""
     text = col(c)

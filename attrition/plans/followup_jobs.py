@@ -7,10 +7,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from attrition.operators import drilldown as dd
+from attrition.operators.drilldown import rounds
 from attrition.operators import followups as fu
+from attrition.plans import drilldown_jobs as dj
 from attrition.plans.clean import with_clean_sql
-from attrition.plans.drilldown_jobs import CLEAN_FEED_RECONCILIATION_SQL, COMPANY_LAYOFF_ROUNDS_SQL, clean_feed_reconciliation
 from attrition.plans.modeling import stored_clean
 from attrition.session import materialize
 from attrition.sources.tables import EVENT_COLUMNS
@@ -22,11 +22,11 @@ def _ci(c: str) -> str:
 
 def time_to_next_round(spark: SparkSession, data_dir: str, gap_days: int = 30) -> DataFrame:
     """Share of companies still without a further layoff round, by days since their first, second or later one."""
-    return fu.waits_between_rounds(materialize(dd.rounds(stored_clean(spark, data_dir), gap_days), "layoff_rounds"))
+    return fu.waits_between_rounds(materialize(rounds(stored_clean(spark, data_dir), gap_days), "layoff_rounds"))
 
 
 TIME_TO_NEXT_ROUND_SQL = (
-    f"WITH rounds AS ({COMPANY_LAYOFF_ROUNDS_SQL}), followed AS (SELECT *, lead(first_date) OVER (PARTITION BY company ORDER BY round_no) AS next_date, "
+    f"WITH rounds AS ({dj.COMPANY_LAYOFF_ROUNDS_SQL}), followed AS (SELECT *, lead(first_date) OVER (PARTITION BY company ORDER BY round_no) AS next_date, "
     "max(last_date) OVER () AS latest FROM rounds), waits AS (SELECT round_no, next_date IS NOT NULL AS ended, "
     "CAST(date_diff('day', last_date, coalesce(next_date, latest)) AS INTEGER) AS days FROM followed WHERE NOT full_layoff), "
     "ends AS (SELECT round_no, days, count(*) AS next_rounds FROM waits WHERE ended GROUP BY ALL), "
@@ -57,14 +57,14 @@ MERGE_EVENT_REPORTS_SQL = with_clean_sql(
 
 def explain_missing_events(spark: SparkSession, data_dir: str, max_days: int = 7) -> DataFrame:
     """Feed events without a twin in the snapshot, each beside the snapshot's nearest event of the company that the feed lacks."""
-    unmatched = materialize(clean_feed_reconciliation(spark, data_dir).select("missing_from", "event_ref", "company", "location", "date"), "unmatched_events")
+    unmatched = materialize(dj.clean_feed_reconciliation(spark, data_dir).select("missing_from", "event_ref", "company", "location", "date"), "unmatched_events")
     missing = unmatched.filter("missing_from = 'snapshot'").drop("missing_from")
     return fu.nearest_events(missing, unmatched.filter("missing_from = 'feed'"), max_days)
 
 
 _APART = "abs(date_diff('day', a.\"date\", b.\"date\"))"
 EXPLAIN_MISSING_EVENTS_SQL = (
-    f"WITH unmatched AS (SELECT *, row_number() OVER () AS no FROM ({CLEAN_FEED_RECONCILIATION_SQL})) "
+    f"WITH unmatched AS (SELECT *, row_number() OVER () AS no FROM ({dj.CLEAN_FEED_RECONCILIATION_SQL})) "
     'SELECT a.event_ref, a.company, a.location, a."date", b."date" AS matched_date, b.location AS matched_location, '
     f"CAST({_APART} AS INTEGER) AS days_apart FROM unmatched a LEFT JOIN unmatched b ON b.missing_from = 'feed' "
     f"AND {_ci('a.company')} = {_ci('b.company')} AND {_APART} <= 7 WHERE a.missing_from = 'snapshot' QUALIFY row_number() OVER "
