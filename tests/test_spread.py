@@ -29,3 +29,7 @@ def largest_share(df, place) -> float:
 @pytest.mark.parametrize("job", [cj.find_duplicates])
 def test_rows_with_equal_ordinals_spread_over_tasks(spark, scratch_dir, whole_partitions, job):
     assert largest_share(job(spark, layoffs_dir(spark, PAIRS, scratch_dir)), F.spark_partition_id()) < 0.6
+
+
+def test_numbered_table_is_written_by_many_tasks(spark, scratch_dir, whole_partitions):
+    assert largest_share(cj.numbered_staging(spark, layoffs_dir(spark, PAIRS, scratch_dir)), F.input_file_name()) < 0.6
