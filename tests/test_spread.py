@@ -26,7 +26,7 @@ def largest_share(df, place) -> float:
     return max(sizes) / sum(sizes)
 
 
-@pytest.mark.parametrize("job", [cj.find_duplicates, cj.row_number_full_key, cj.row_number_partial_key])
+@pytest.mark.parametrize("job", [cj.find_duplicates, cj.row_number_full_key, cj.row_number_partial_key, cj.row_number_by_company])
 def test_rows_with_equal_ordinals_spread_over_tasks(spark, scratch_dir, whole_partitions, job):
     assert largest_share(job(spark, layoffs_dir(spark, PAIRS, scratch_dir)), F.spark_partition_id()) < 0.6
 
