@@ -33,3 +33,9 @@ def test_rows_with_equal_ordinals_spread_over_tasks(spark, scratch_dir, whole_pa
 
 def test_numbered_table_is_written_by_many_tasks(spark, scratch_dir, whole_partitions):
     assert largest_share(cj.numbered_staging(spark, layoffs_dir(spark, PAIRS, scratch_dir)), F.input_file_name()) < 0.6
+
+
+def test_copies_of_one_row_are_numbered_by_many_tasks(spark, scratch_dir, whole_partitions):
+    numbered = cj.row_number_global(spark, layoffs_dir(spark, PAIRS[:1] * 2000, scratch_dir))
+    assert largest_share(numbered, F.spark_partition_id()) < 0.6
+    assert sorted(r.row_num for r in numbered.select("row_num").collect()) == list(range(1, 2001))
