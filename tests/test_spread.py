@@ -5,8 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from attrition.operators.numbering import deduplicate
 from attrition.plans import cleaning_jobs as cj
-from layoff_rows import layoffs_dir
+from layoff_rows import layoffs_dir, layoffs_frame
 
 # Made-up events: 1,000 different rows, each twice, so that nearly all ordinals are 1 or 2.
 PAIRS = [(f"Firm {i}", "Austin", "Retail", i, "0.5", "1/5/2022", "Seed", "Germany", 10) for i in range(1000)] * 2
@@ -39,3 +40,8 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, scratch_dir, whole_
     numbered = cj.row_number_global(spark, layoffs_dir(spark, PAIRS[:1] * 2000, scratch_dir))
     assert largest_share(numbered, F.spark_partition_id()) < 0.6
     assert sorted(r.row_num for r in numbered.select("row_num").collect()) == list(range(1, 2001))
+
+
+def test_deduplication_shuffles_rows_once(spark, capsys):
+    deduplicate(layoffs_frame(spark, PAIRS)).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
