@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrition.operators.numbering import deduplicate
+from attrition.plans.clean import cleaning_audit
 from attrition.plans import cleaning_jobs as cj
 from layoff_rows import layoffs_dir, layoffs_frame
 
@@ -45,3 +46,8 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, scratch_dir, whole_
 def test_deduplication_shuffles_rows_once(spark, capsys):
     deduplicate(layoffs_frame(spark, PAIRS)).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_audit_deduplicates_once(spark, capsys):
+    cleaning_audit(layoffs_frame(spark, PAIRS)).explain()
+    assert "Window" not in capsys.readouterr().out  # the peer fill reads stored rows
