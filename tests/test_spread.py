@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrition.operators.numbering import deduplicate
+from attrition.operators.risk import shutdown_risk
 from attrition.plans.clean import cleaning_audit
 from attrition.plans import cleaning_jobs as cj
 from layoff_rows import layoffs_dir, layoffs_frame
@@ -51,3 +52,13 @@ def test_deduplication_shuffles_rows_once(spark, capsys):
 def test_audit_deduplicates_once(spark, capsys):
     cleaning_audit(layoffs_frame(spark, PAIRS)).explain()
     assert "Window" not in capsys.readouterr().out  # the peer fill reads stored rows
+
+
+def clean_pairs(spark):
+    return layoffs_frame(spark, PAIRS).withColumn("date", F.to_date("date", "M/d/yyyy"))
+
+
+def test_events_join_their_risk_once(spark, capsys):
+    shutdown_risk(clean_pairs(spark)).explain()
+    to_events = capsys.readouterr().out.split("Scan")[0]
+    assert to_events.count("Join") == 1
