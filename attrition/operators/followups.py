@@ -39,16 +39,16 @@ def merge_reports(clean: DataFrame) -> DataFrame:
     keys = {"_company": ci("company"), "_location": ci("location"), "_date": F.col("date")}
     known = F.col("company").isNotNull() & F.col("date").isNotNull()
     share = F.coalesce((as_number("percentage_laid_off") + F.lit(0.0)).cast("string"), ci("percentage_laid_off"))
-    differs = [F.coalesce(F.min(c) != F.max(c), F.lit(False)) for c in (F.col("total_laid_off"), share)]
-    groups = clean.filter(known).groupBy(*[k.alias(name) for name, k in keys.items()]).agg(
-        *[F.min(c).alias(c) for c in clean.columns], F.count(F.lit(1)).alias("reports"), (differs[0] | differs[1]).alias("conflict")
-    )
-    merged = groups.filter(~F.col("conflict")).drop(*keys)
-    disputed = groups.filter("conflict").select(*keys)
-    same = (ci(clean["company"]) == disputed["_company"]) & ci(clean["location"]).eqNullSafe(disputed["_location"]) & (clean["date"] == disputed["_date"])
+    # One shuffle by a hash of the keys serves both the window that judges a group and its merging.
+    near = clean.filter(known).withColumn("_near", F.hash(*keys.values())).repartition("_near")
+    group = Window.partitionBy("_near", *keys)
+    differs = [F.coalesce(F.min(c).over(group) != F.max(c).over(group), F.lit(False)) for c in (F.col("total_laid_off"), share)]
+    judged = near.select("*", *[k.alias(name) for name, k in keys.items()]).withColumn("conflict", differs[0] | differs[1])
+    merged = judged.filter(~F.col("conflict")).groupBy("_near", *keys).agg(*[F.min(c).alias(c) for c in clean.columns], F.count(F.lit(1)).alias("reports"))
     one = F.lit(1).cast("long").alias("reports")
-    contradicting = clean.join(disputed, same, "left_semi").select("*", one, F.lit(True).alias("conflict"))
-    return merged.unionByName(contradicting).unionByName(clean.filter(~known).select("*", one, F.lit(False).alias("conflict")))
+    contradicting = judged.filter("conflict").select(*clean.columns, one, "conflict")
+    alone = clean.filter(~known).select("*", one, F.lit(False).alias("conflict"))
+    return merged.select(*clean.columns, "reports", F.lit(False).alias("conflict")).unionByName(contradicting).unionByName(alone)
 
 
 def nearest_events(missing: DataFrame, others: DataFrame, max_days: int = 7) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from attrition.operators.followups import merge_reports
 from attrition.operators.numbering import deduplicate
 from attrition.operators.risk import shutdown_risk
 from attrition.plans.clean import cleaning_audit
@@ -62,3 +63,8 @@ def test_events_join_their_risk_once(spark, capsys):
     shutdown_risk(clean_pairs(spark)).explain()
     to_events = capsys.readouterr().out.split("Scan")[0]
     assert to_events.count("Join") == 1
+
+
+def test_reports_are_merged_without_a_join(spark, capsys):
+    merge_reports(clean_pairs(spark)).explain()
+    assert "Join" not in capsys.readouterr().out
