@@ -44,7 +44,8 @@ def subtotals(clean: DataFrame, text: list[str], date: str = "date", counted: st
     # Each row stands for itself in every subset, with the other columns blanked.
     blank = {c: F.lit(None).cast(base.schema[c].dataType) for c in names}
     levels = F.array(*[F.struct(F.lit(",".join(s)).alias("level"), *[(F.col(c) if c in s else blank[c]).alias(c) for c in names]) for s in subsets])
-    spread = base.select(F.inline(levels), "_counted", "_events", "_total")
+    # With a value's rows together, it is counted once per group without moving any row again for any subset.
+    spread = base.repartition("_counted").select(F.inline(levels), "_counted", "_events", "_total")
     per_value = spread.groupBy("level", *names, "_counted").agg(F.sum("_events").alias("_events"), F.sum("_total").alias("_total"))
     none = clean.sparkSession.range(1).select(F.lit("").alias("level"), *[blank[c].alias(c) for c in names], F.lit(None).cast("string").alias("_counted"), F.lit(0).cast("long").alias("_events"), F.lit(None).cast("long").alias("_total"))
     found = per_value.unionByName(none).groupBy("level", *names).agg(

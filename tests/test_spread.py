@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrition.operators.followups import merge_reports
+from attrition.operators.drilldown import subtotals
 from attrition.operators.numbering import deduplicate
 from attrition.operators.risk import shutdown_risk
 from attrition.plans.clean import cleaning_audit
@@ -68,3 +69,8 @@ def test_events_join_their_risk_once(spark, capsys):
 def test_reports_are_merged_without_a_join(spark, capsys):
     merge_reports(clean_pairs(spark)).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_subtotals_shuffle_no_company_again_for_each_level(spark, capsys):
+    subtotals(clean_pairs(spark), ["country", "industry"]).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning(level") == 1
