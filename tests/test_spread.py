@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from attrition.operators.drilldown import subtotals
 from attrition.operators.followups import merge_reports
-from attrition.operators.numbering import deduplicate
+from attrition.operators.numbering import deduplicate, number_rows
 from attrition.operators.risk import shutdown_risk
 from attrition.plans import cleaning_jobs as cj
 from attrition.plans.clean import cleaning_audit
@@ -74,3 +74,24 @@ def test_reports_are_merged_without_a_join(spark, capsys):
 def test_subtotals_shuffle_no_company_again_for_each_level(spark, capsys):
     subtotals(clean_pairs(spark), ["country", "industry"]).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning(level") == 1
+
+@pytest.fixture
+def small_batches(spark):
+    """Lets rows reach Python three at a time, so that groups go on from batch to batch."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    spark.conf.set(name, "3")
+    yield
+    spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("parts", [1, 5])
+def test_groups_are_numbered_across_batches_and_partitions(spark, small_batches, parts):
+    rows = [(c, n) for c, count in ((None, 7), ("", 1), ("ACME", 4), ("acm\u00e9", 9), ("b", 3), ("c", 1)) for n in [None, *range(count - 1)]]
+    df = spark.createDataFrame(rows, "c string, n int").repartitionByRange(parts, "n")
+    group = lambda c: c and c.lower().replace("\u00e9", "e")
+    order = lambda r: (r[0] is not None, r[0] or "", r[1] is not None, r[1] or 0)
+    want = {}
+    for r in sorted(rows, key=order):
+        want.setdefault(group(r[0]), []).append(r)
+    found = [(r.c, r.n, r.row_num) for r in number_rows(df, ["c"]).collect()]
+    assert sorted(found, key=order) == sorted([(*r, i) for g in want.values() for i, r in enumerate(g, 1)], key=order)
