@@ -46,6 +46,13 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, scratch_dir, whole_
     assert sorted(r.row_num for r in numbered.select("row_num").collect()) == list(range(1, 2001))
 
 
+@pytest.mark.parametrize("job", [cj.row_number_full_key])
+def test_numbered_rows_are_not_shuffled_again(spark, scratch_dir, capsys, job):
+    job(spark, layoffs_dir(spark, PAIRS, scratch_dir)).explain()
+    rows, offsets = capsys.readouterr().out.split("BroadcastExchange")
+    assert "Exchange" not in rows and "Exchange" in offsets
+
+
 def test_deduplication_shuffles_rows_once(spark, capsys):
     deduplicate(layoffs_frame(spark, PAIRS)).explain()
     assert capsys.readouterr().out.count("Exchange") == 1
