@@ -46,7 +46,7 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, scratch_dir, whole_
     assert sorted(r.row_num for r in numbered.select("row_num").collect()) == list(range(1, 2001))
 
 
-@pytest.mark.parametrize("job", [cj.row_number_full_key, cj.row_number_partial_key])
+@pytest.mark.parametrize("job", [cj.row_number_full_key, cj.row_number_partial_key, cj.row_number_by_company])
 def test_numbered_rows_are_not_shuffled_again(spark, scratch_dir, capsys, job):
     job(spark, layoffs_dir(spark, PAIRS, scratch_dir)).explain()
     rows, offsets = capsys.readouterr().out.split("BroadcastExchange")
