@@ -46,7 +46,7 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, scratch_dir, whole_
     assert sorted(r.row_num for r in numbered.select("row_num").collect()) == list(range(1, 2001))
 
 
-@pytest.mark.parametrize("job", [cj.row_number_full_key, cj.row_number_partial_key, cj.row_number_by_company])
+@pytest.mark.parametrize("job", [cj.row_number_partial_key, cj.row_number_full_key, cj.row_number_by_company, cj.row_number_global])
 def test_numbered_rows_are_not_shuffled_again(spark, scratch_dir, capsys, job):
     job(spark, layoffs_dir(spark, PAIRS, scratch_dir)).explain()
     rows, offsets = capsys.readouterr().out.split("BroadcastExchange")
@@ -102,3 +102,8 @@ def test_groups_are_numbered_across_batches_and_partitions(spark, small_batches,
         want.setdefault(group(r[0]), []).append(r)
     found = [(r.c, r.n, r.row_num) for r in number_rows(df, ["c"]).collect()]
     assert sorted(found, key=order) == sorted([(*r, i) for g in want.values() for i, r in enumerate(g, 1)], key=order)
+
+
+def test_deduplicated_rows_lie_in_order(spark):
+    tasks = deduplicate(layoffs_frame(spark, PAIRS)).select(F.spark_partition_id(), "company").collect()
+    assert len(tasks) == 1000 and tasks == sorted(tasks)
