@@ -132,10 +132,13 @@ def column_profile(df: DataFrame) -> DataFrame:
 def missing_from_other(left: DataFrame, right: DataFrame, text: list[str], other: list[str]) -> DataFrame:
     """Rows of ``left`` whose keys no row of ``right`` has; text ignores case and accents, NULL equals NULL.
 
-    The other side is reduced to its distinct keys first.
+    The other side is reduced to its distinct keys first.  A key is text that is never NULL, so
+    the shuffle that finds the distinct keys also serves the join.  ``other`` names dates or whole numbers.
     """
-    keys = right.select(*[ci(c).alias(f"_{c}") for c in text], *[F.col(c).alias(f"_{c}") for c in other]).distinct()
+    found = {f"_{c}": (ci(c) if c in text else F.col(c).cast("string")) for c in (*text, *other)}
+    found = {name: F.coalesce(F.concat(F.lit("="), key), F.lit("")) for name, key in found.items()}
+    keys = right.select(*[key.alias(name) for name, key in found.items()]).distinct()
     same = F.lit(True)
-    for c in (*text, *other):
-        same = same & (ci(left[c]) if c in text else left[c]).eqNullSafe(keys[f"_{c}"])
+    for name, key in found.items():
+        same = same & (key == F.col(name))
     return left.join(keys, same, "left_anti")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from attrition.operators.drilldown import subtotals
+from attrition.operators.drilldown import missing_from_other, subtotals
 from attrition.operators.followups import merge_reports
 from attrition.operators.numbering import deduplicate, number_rows
 from attrition.operators.risk import shutdown_risk
@@ -107,3 +107,23 @@ def test_groups_are_numbered_across_batches_and_partitions(spark, small_batches,
 def test_deduplicated_rows_lie_in_order(spark):
     tasks = deduplicate(layoffs_frame(spark, PAIRS)).select(F.spark_partition_id(), "company").collect()
     assert len(tasks) == 1000 and tasks == sorted(tasks)
+
+
+@pytest.fixture
+def count_shuffles(spark, capsys):
+    """Counts the shuffles that a frame plans when nothing is small enough to broadcast."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(name, "-1")
+
+    def count(df) -> int:
+        capsys.readouterr()
+        df.explain()
+        return capsys.readouterr().out.count("Exchange hashpartitioning")
+
+    yield count
+    spark.conf.unset(name)
+
+
+def test_reconciliation_shuffles_each_side_once(spark, count_shuffles):
+    events = layoffs_frame(spark, PAIRS)
+    assert count_shuffles(missing_from_other(events, layoffs_frame(spark, PAIRS[:9]), ["company", "location"], ["date"])) == 2
