@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.numbers import as_number
@@ -56,27 +56,34 @@ def nearest_events(missing: DataFrame, others: DataFrame, max_days: int = 7) ->
 
     Of equally near events one at the same location wins, then the earlier one, then the smallest
     location (NULL first).  Adds ``matched_date``, ``matched_location`` and ``days_apart``, NULL
-    where nothing is near.  Each event looks up single days, where the other side has one row for
-    the company and one for the company at its location, so large companies form no pairs.
+    where nothing is near.  Both sides meet in one shuffle by company and stretch of the calendar, so
+    a large company spreads over tasks.  There each event takes the last one before it and the first
+    one after it, anywhere and at its location, so no pairs are formed.
     """
-    place = F.struct(F.col("location").isNotNull().alias("known"), "location")
-    per_place = others.filter(F.col("company").isNotNull() & F.col("date").isNotNull()).groupBy(
-        ci("company").alias("_company"), F.col("date").alias("_day"), ci("location").alias("_location")
-    ).agg(F.min(place).alias("_here"))
-    per_day = per_place.groupBy("_company", "_day").agg(F.min("_here").alias("_anywhere"))
+    names = missing.columns
+    known = F.col("company").isNotNull() & F.col("date").isNotNull()
+
+    def stretch(days: int) -> Column:
+        return F.floor((F.unix_date("date") + days) / (20 * max_days + 1))
 
-    keys = ["_of", "_at", "_on"]
-    asked = missing.select(ci("company").alias("_of"), ci("location").alias("_at"), F.col("date").alias("_on"))
-    days = F.explode(F.sequence(F.date_sub("_on", max_days), F.date_add("_on", max_days)))
-    near = asked.filter("_of IS NOT NULL AND _on IS NOT NULL").distinct().select(*keys, days.alias("_near"))
-    near = near.join(per_day, (F.col("_of") == F.col("_company")) & (F.col("_near") == F.col("_day"))).drop("_company", "_day")
-    near = near.join(per_place, (F.col("_of") == F.col("_company")) & (F.col("_near") == F.col("_day")) & F.col("_at").eqNullSafe(F.col("_location")), "left")
-    order = F.struct(
-        F.abs(F.datediff("_near", "_on")).alias("days"), F.col("_here").isNull().alias("elsewhere"), F.col("_near").alias("date"),
-        F.coalesce("_here", "_anywhere").alias("place"),
-    )
-    best = near.groupBy(*keys).agg(F.min(order).alias("_best"))
-    same = (ci(missing["company"]) == best["_of"]) & ci(missing["location"]).eqNullSafe(best["_at"]) & (missing["date"] == best["_on"])
-    return missing.join(best, same, "left").select(
-        *[missing[c] for c in missing.columns], F.col("_best.date").alias("matched_date"), F.col("_best.place.location").alias("matched_location"), F.col("_best.days").alias("days_apart")
-    )
+    asked = missing.filter(known).select("*", stretch(0).alias("_stretch"), F.lit(True).alias("_asked"))
+    near = F.explode(F.sequence(stretch(-max_days), stretch(max_days))).alias("_stretch")
+    found = others.filter(known).select("company", "location", "date", near, F.lit(False).alias("_asked"))
+    rows = asked.unionByName(found, allowMissingColumns=True).withColumn("_near", F.hash(ci("company"), "_stretch")).repartition("_near")
+
+    place = F.struct(F.col("location").isNotNull().alias("known"), "location")
+    rows = rows.withColumn("_event", F.when(~F.col("_asked"), F.struct("date", place.alias("place"))))
+    company = ["_near", ci("company"), "_stretch"]
+    options = []
+    for elsewhere, group in ((True, company), (False, [*company, ci("location")])):
+        for day in (F.asc("date"), F.desc("date")):
+            # The smallest location of a day comes last, just before the events that ask.
+            order = Window.partitionBy(*group).orderBy(day, "_asked", F.desc("_event")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+            name = f"_option{len(options)}"
+            rows = rows.withColumn(name, F.last("_event", ignorenulls=True).over(order))
+            days = F.abs(F.datediff(F.col(name)["date"], "date"))
+            option = F.struct(days.alias("days"), F.lit(elsewhere).alias("elsewhere"), F.col(name)["date"].alias("date"), F.col(name)["place"].alias("place"))
+            options.append(F.when(days <= max_days, option))
+    best = rows.filter("_asked").withColumn("_best", F.array_min(F.array(*options)))
+    matched = best.select(*names, F.col("_best.date").alias("matched_date"), F.col("_best.place.location").alias("matched_location"), F.col("_best.days").alias("days_apart"))
+    return matched.unionByName(missing.filter(~known), allowMissingColumns=True)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from attrition.operators import followups as fu
 
 ROUNDS = "company string, round_no int, first_date date, last_date date, full_layoff boolean"
@@ -59,3 +61,10 @@ def test_the_nearest_event_explains_a_missing_one(spark):
         ("far", None, None, None), ("near", day(12), "Rome", 2), ("none", None, None, None), ("place", day(6), "Oslo", 1), ("place", day(6), "Oslo", 1),
         ("tie", day(12), "Rome", 2), ("undated", None, None, None), ("unplaced", day(4), None, 1),
     ]
+
+
+def test_nearest_events_are_found_on_every_day_of_the_calendar(spark):
+    days = spark.range(300).select(F.concat(F.lit("Firm "), "id").alias("company"), F.lit("Austin").alias("location"), F.date_add(F.lit("2021-12-01").cast("date"), F.col("id").cast("int")).alias("date"))
+    for apart, found in ((7, 300), (-7, 300), (8, 0), (-8, 0)):
+        others = days.withColumn("date", F.date_add("date", apart))
+        assert fu.nearest_events(days, others).filter(F.col("days_apart") == abs(apart)).count() == found

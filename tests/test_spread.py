@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from attrition.operators.drilldown import missing_from_other, subtotals
-from attrition.operators.followups import merge_reports
+from attrition.operators.followups import merge_reports, nearest_events
 from attrition.operators.numbering import deduplicate, number_rows
 from attrition.operators.risk import shutdown_risk
 from attrition.plans import cleaning_jobs as cj
@@ -127,3 +127,8 @@ def count_shuffles(spark, capsys):
 def test_reconciliation_shuffles_each_side_once(spark, count_shuffles):
     events = layoffs_frame(spark, PAIRS)
     assert count_shuffles(missing_from_other(events, layoffs_frame(spark, PAIRS[:9]), ["company", "location"], ["date"])) == 2
+
+
+def test_nearest_events_are_found_in_one_shuffle(spark, count_shuffles):
+    events = layoffs_frame(spark, PAIRS).select("company", "location", F.lit("2022-01-05").cast("date").alias("date"))
+    assert count_shuffles(nearest_events(events, events)) == 1
