@@ -24,7 +24,7 @@ stays short however many rounds the graph needs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from attrition.functions.text import ci
@@ -64,8 +64,10 @@ def link_cores(cores: DataFrame, fuzzy_length: int) -> DataFrame:
     """``core`` and ``label`` of every core that shares a key with another; equal labels, one cluster."""
     fuzzy = cores.filter((F.length("core") >= fuzzy_length) & F.col("core").rlike(r"[\p{L}\p{N}]"))
     keys = fuzzy.select("core", F.explode(link_keys(F.col("core"))).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("core").alias("_low"), F.max("core").alias("_high")).filter("_low != _high")
-    edges = materialize(keys.join(shared.select("key"), "key"), "name_links")
+    # Only cores one character longer than a key, or equal to it, have it: a window over a key stays small.
+    alike = Window.partitionBy("key")
+    shared = keys.withColumn("_shared", F.min("core").over(alike) != F.max("core").over(alike)).filter("_shared")
+    edges = materialize(shared.select("key", "core"), "name_links")
     labels = materialize(edges.select("core", F.col("core").alias("label")).distinct(), "name_labels")
     while True:
         per_key = edges.join(labels, "core").groupBy("key").agg(F.min("label").alias("label"))

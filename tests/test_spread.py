@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from attrition.operators import resolution
 from attrition.operators.drilldown import missing_from_other, subtotals
 from attrition.operators.followups import merge_reports, nearest_events
 from attrition.operators.numbering import deduplicate, number_rows
@@ -132,3 +133,15 @@ def test_reconciliation_shuffles_each_side_once(spark, count_shuffles):
 def test_nearest_events_are_found_in_one_shuffle(spark, count_shuffles):
     events = layoffs_frame(spark, PAIRS).select("company", "location", F.lit("2022-01-05").cast("date").alias("date"))
     assert count_shuffles(nearest_events(events, events)) == 1
+
+
+def test_names_are_linked_in_one_shuffle(spark, scratch_dir, count_shuffles, monkeypatch):
+    store, found = resolution.materialize, {}
+
+    def counted(df, name):
+        found.setdefault(name, count_shuffles(df))
+        return store(df, name)
+
+    monkeypatch.setattr(resolution, "materialize", counted)
+    resolution.link_cores(spark.createDataFrame([("qorvanta",), ("qorvamta",)], "core string"), 6)
+    assert found["name_links"] == 1
