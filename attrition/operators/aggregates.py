@@ -38,22 +38,49 @@ def total_by(
     sum skips NULLs and is NULL when the whole group is NULL.  A NULL key is a
     group of its own.  Output columns are the key names then ``out``, unordered.
     """
+    names = [n for n, _ in keys]
+    merged, text_keys = _merge_spellings(df, keys, text_keys, measure, out)
+    if not text_keys or len(names) == 1:
+        return merged.select(*names, out)
+    # A value's window holds one row per combination with the other keys, such as its years.
+    labels = {n: F.min(n).over(Window.partitionBy(f"_k_{n}")) for n in text_keys}
+    return merged.select(*[labels[n].alias(n) if n in labels else n for n in names], out)
+
+
+def _merge_spellings(
+    df: DataFrame, keys: list[tuple[str, Column | str]], text_keys: list[str] | None, measure: str, out: str
+) -> tuple[DataFrame, list[str]]:
+    """Totals per group, each with its own smallest spelling and its fold keys ``_k_<name>``; the text keys.
+
+    With one text key among others, all groups of a value end in one task, where its window needs them.
+    """
     exprs = [(F.col(e) if isinstance(e, str) else e).alias(n) for n, e in keys]
     names = [n for n, _ in keys]
     first = df.groupBy(*exprs).agg(F.sum(measure).alias("_part_sum"))
     if text_keys is None:
         text_keys = [n for n in names if first.schema[n].dataType.typeName() == "string"]
     if not text_keys:
-        return first.withColumnRenamed("_part_sum", out)
+        return first.withColumnRenamed("_part_sum", out), []
     others = [n for n in names if n not in text_keys]
-    merged = first.groupBy(*[ci(n).alias(f"_k_{n}") for n in text_keys], *others).agg(
+    folded = first.select("*", *[ci(n).alias(f"_k_{n}") for n in text_keys])
+    if others and len(text_keys) == 1:
+        folded = folded.repartition(f"_k_{text_keys[0]}")
+    merged = folded.groupBy(*[f"_k_{n}" for n in text_keys], *others).agg(
         *[F.min(n).alias(n) for n in text_keys], F.sum("_part_sum").alias(out)
     )
-    if len(names) == 1:
-        return merged.select(*names, out)
-    # A value's window holds one row per combination with the other keys, such as its years.
-    labels = {n: F.min(n).over(Window.partitionBy(f"_k_{n}")) for n in text_keys}
-    return merged.select(*[labels[n].alias(n) if n in labels else n for n in names], out)
+    return merged, text_keys
+
+
+def yearly_totals(df: DataFrame, name: str, date: str = "date", measure: str = MEASURE) -> DataFrame:
+    """Sum ``measure`` per value of the text column ``name`` and calendar year of ``date`` (NULL for undated rows).
+
+    Output: ``name``, the value's smallest spelling in ``df``; ``dated_name``, its smallest
+    spelling in dated rows; ``year``; ``total_laid_off_sum``.
+    """
+    merged, _ = _merge_spellings(df, [(name, name), ("year", F.year(date))], [name], measure, TOTAL)
+    value = Window.partitionBy(f"_k_{name}")
+    dated = F.when(F.col("year").isNotNull(), F.col(name))
+    return merged.select(F.min(name).over(value).alias(name), F.min(dated).over(value).alias("dated_name"), "year", TOTAL)
 
 
 def largest_first(df: DataFrame, total: str, *tie_break: Column | str) -> DataFrame:

@@ -77,3 +77,24 @@ def test_a_company_has_one_name_in_all_years(spark):
     ranked = [("ZETA", 2022, 6, 1), ("Acme", 2023, 9, 1), ("ZETA", 2024, None, 1), ("ZETA", 2023, 3, 2), (None, 2023, 2, 3)]
     assert rows(reports.company_ranks(clean)) == ranked
     assert sorted(rows(reports.top_companies(clean, 2)), key=str) == sorted(ranked[:4], key=str)
+
+
+def test_exploratory_script_totals_companies_once(spark, capsys):
+    """Made-up events: the smallest spelling of a company has no date."""
+    events = [("ZETA", None, 4), ("Zeta", date(2022, 1, 1), 5), ("zeta", date(2023, 1, 1), 3), ("Acme", date(2023, 5, 5), None), (None, date(2023, 6, 6), 2)]
+    clean = spark.createDataFrame(events, "company string, date date, total_laid_off int").selectExpr(
+        "company", "'Oslo' AS location", "'Food' AS industry", "total_laid_off", "'1' AS percentage_laid_off", "date", "'Seed' AS stage", "'Norway' AS country", "5 AS funds_raised_millions"
+    )
+    script = reports.exploratory_script(clean)
+    alone = {
+        "total_by_company": reports._text_total(clean, "company"),
+        "total_by_company_year": reports.company_years_by_name(clean),
+        "total_by_company_year_desc": reports.company_years_by_total(clean),
+        "company_rank_by_year": reports.company_ranks(clean),
+        "top5_companies_per_year": reports.top_companies(clean, 5),
+    }
+    for name, report in alone.items():
+        assert script[name].dtypes == report.dtypes
+        assert sorted(rows(script[name]), key=str) == sorted(rows(report), key=str), name
+        script[name].explain()
+        assert "company_years" in capsys.readouterr().out, name
